@@ -146,6 +146,32 @@ class TableStore:
         schema = df.schema if previous is None else _schema(previous.schema)
         return self._commit(name, previous, schema, parts)
 
+    def replace_partitions(self, name: str, df: DataFrame, tag_col: str, tags: list[str]) -> Version:
+        """Replace the rows of the partitions ``tags`` of ``tag_col`` in one write.
+
+        ``df`` holds the new rows of exactly those partitions (every listed
+        partition must have a row). It is written once, partitioned by
+        ``tag_col``; each partition folder becomes the part for its tag, and
+        the parts of all other tags are kept. ``tag_col`` is not stored.
+        """
+        previous = self.current(name)
+        data = self._write_data(name, df, [tag_col])
+        wanted = {str(t) for t in tags}
+        parts = [] if previous is None else [p for p in previous.parts if p.get("tag") not in wanted]
+        parts += [{"path": f"{data}/{tag_col}={t}", "tag": str(t)} for t in sorted(wanted)]
+        schema = df.drop(tag_col).schema if previous is None else _schema(previous.schema)
+        return self._commit(name, previous, schema, parts)
+
+    def rows_of_tags(self, name: str, tags: list[str]) -> DataFrame:
+        """Rows currently held under any of ``tags``."""
+        v = self.current(name)
+        schema = _schema(v.schema)
+        wanted = {str(t) for t in tags}
+        paths = [p["path"] for p in v.parts if p.get("tag") in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def tagged_rows(self, name: str, tag: str) -> DataFrame:
         """Rows currently held under ``tag``."""
         v = self.current(name)
