@@ -150,12 +150,13 @@ class TableStore:
         """Replace the rows of the partitions ``tags`` of ``tag_col`` in one write.
 
         ``df`` holds the new rows of exactly those partitions (every listed
-        partition must have a row). It is written once, partitioned by
-        ``tag_col``; each partition folder becomes the part for its tag, and
-        the parts of all other tags are kept. ``tag_col`` is not stored.
+        partition must have a row). It is shuffled by ``tag_col`` and written
+        once, one file per partition; each partition folder becomes the part
+        for its tag, and the parts of all other tags are kept. ``tag_col`` is
+        not stored.
         """
         previous = self.current(name)
-        data = self._write_data(name, df, [tag_col])
+        data = self._write_data(name, df.repartition(tag_col), [tag_col])
         wanted = {str(t) for t in tags}
         parts = [] if previous is None else [p for p in previous.parts if p.get("tag") not in wanted]
         parts += [{"path": f"{data}/{tag_col}={t}", "tag": str(t)} for t in sorted(wanted)]

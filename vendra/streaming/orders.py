@@ -24,7 +24,7 @@ from vendra.sources.store import TableStore
 RANK_COLUMNS = ("_origin", "_change_id")
 
 # Hash buckets of the stored orders table.
-ORDER_BUCKETS = 64
+ORDER_BUCKETS = 16
 
 
 def _bucket(buckets: int):
