@@ -6,7 +6,7 @@ from vendra.operators.sampling import sample_keys, weighted_assign
 
 
 def brute_force_assign(ids, areas, seed):
-    """Reference draw: walk the cumulative weights in code order for each id."""
+    """Brute-force draw: walk the cumulative weights in code order for each id."""
     areas = sorted([a for a in areas if (a[1] or 0) > 0], key=lambda a: a[0])
     total = sum(a[1] for a in areas)
     out = {}

@@ -1,7 +1,7 @@
 """Loads into the raw layer: full, append, write-if-empty and per-interval loads.
 
 Each load reads source tables lazily and writes them with Spark; only row
-counts come back to the driver, for the load report. Targets live in a
+counts come back to the Spark driver, for the load report. Targets live in a
 :class:`~vendra.sources.store.TableStore`, so a failed load never leaves a
 half-written table visible.
 """
