@@ -8,7 +8,7 @@ in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ def incremental_merge(
     key: str,
     watermark: str,
     ignore: Sequence[str] = ("loaded_at",),
+    delta_of: Callable[[Column], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge the source rows newer than the target's high-water mark, replacing by key.
 
@@ -47,13 +48,16 @@ def incremental_merge(
     older stamps are skipped). The result is the target rows whose key is not
     in the delta plus the delta. A missing or empty target (NULL M) is a first
     run: every source row is taken. Delta rows equal in every column except
-    ``ignore`` are kept once.
+    ``ignore`` are kept once. ``delta_of(M)``, when given, builds the delta
+    directly (it must return exactly the source rows newer than M, or all of
+    them when M is NULL), so only changed keys are computed.
     """
     dedupe_cols = [c for c in source.columns if c not in set(ignore)]
     if target is None:
         return source.dropDuplicates(dedupe_cols)
     hwm = target.agg(F.max(watermark)).scalar()
-    delta = source.where(hwm.isNull() | (F.col(watermark) > hwm)).dropDuplicates(dedupe_cols)
+    newer = delta_of(hwm) if delta_of is not None else source.where(hwm.isNull() | (F.col(watermark) > hwm))
+    delta = newer.select(*source.columns).dropDuplicates(dedupe_cols)
     kept = target.join(delta.select(key).distinct(), key, "left_anti")
     return kept.unionByName(delta)
 

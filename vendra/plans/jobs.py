@@ -8,7 +8,7 @@ back for later steps, which also cuts the lineage of long chains.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,13 +76,18 @@ def append_lifecycle(store: TableStore, orders: DataFrame, table: str = "order_l
 
 
 def merge_fact(
-    store: TableStore, table: str, source: DataFrame, key: str, watermark: str
+    store: TableStore,
+    table: str,
+    source: DataFrame,
+    key: str,
+    watermark: str,
+    delta_of: Callable[[Column], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge ``source`` into the stored fact by the high-water-mark rule and publish it."""
     target = store.read_or_none(table)
     if target is not None and target.isEmpty():
         target = None
-    merged = incremental_merge(target, source, key, watermark)
+    merged = incremental_merge(target, source, key, watermark, delta_of=delta_of)
     store.overwrite(table, merged)
     return store.read(table)
 
@@ -93,7 +98,7 @@ def fact_orders_delta(w: Warehouse, since: Column) -> DataFrame:
     The filter reaches the orders scan, and lines are semi-joined to the
     changed orders before they are aggregated.
     """
-    changed = w.stg_orders.where(F.col("updated_at") > since)
+    changed = w.stg_orders.where(since.isNull() | (F.col("updated_at") > since))
     lines = w.order_items_enriched.join(changed.select("order_id").distinct(), "order_id", "left_semi")
     return marts.fact_orders(changed, lines, w.loaded_at)
 
