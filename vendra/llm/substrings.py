@@ -9,9 +9,12 @@ windows shorter than ``length`` by the largest shift, and two equal passages
 always share such an anchor at the same offset.
 
 1. Anchors are hashed and counted over the corpus. Most occur once and go.
-2. Texts with repeated anchors extend them: every full window that contains a
-   repeated anchor is hashed and counted in turn.
-3. Words covered by a window that occurs twice or more are removed.
+2. Texts with repeated anchors extend them to the full windows that contain one,
+   which are hashed and counted in turn. First come those that a hash of the
+   window itself picks, one in eight: the same ones in every text.
+3. Repeated windows among them cover most of what repeats. Then all other
+   windows are counted that hold a word not covered yet.
+4. Words covered by a window that occurs twice or more are removed.
 
 Counts, not pairs, travel between texts: a passage that a third of all texts
 share is pre-aggregated before the shuffle, and its way back is a join of rows
@@ -42,6 +45,10 @@ COVERS = {
 }
 
 
+#: One in so many windows is counted before the others.
+PICKED = 8
+
+
 def _period(length: int) -> int:
     """The largest period that leaves anchors of at least a third of the passage."""
     return max(p for p in COVERS if length - p + 1 >= max(1, length // 3))
@@ -59,12 +66,12 @@ def _hash_rows(ids: pa.Array, texts: np.ndarray, hashes: np.ndarray) -> pa.Recor
     return pa.RecordBatch.from_arrays([ids.take(pa.array(texts)), pa.array(hashes.view(np.int64))], ["id", "hash"])
 
 
-def _flags(found: pa.Array, words, first: int, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def _flags(found: pa.Array, words, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which (word index, hash) are among the hashes found for the word's text."""
     hit = np.zeros(len(at), bool)
     ends = np.cumsum(words.counts)
-    for row in range(len(words.counts)):
-        known = found[first + row].values
+    for row in np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)[words.first : words.first + len(ends)]).tolist():
+        known = found[words.first + row].values
         if known is not None and len(known):
             lo, hi = np.searchsorted(at, [ends[row] - words.counts[row], ends[row]])
             hit[lo:hi] = np.isin(hashes[lo:hi], known.to_numpy(zero_copy_only=False).view(np.uint64))
@@ -103,37 +110,51 @@ def remove_repeats(
                 at, hashes = _anchors(w, period, size)
                 yield _hash_rows(b["id"], w.texts[at] + w.first, hashes)
 
-    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for w in blocks(b["text"]):
-                at, hashes = _anchors(w, period, size)
-                at = at[_flags(b["found"], w, w.first, at, hashes)]
-                near = covered(len(w.hashes), np.maximum(at - period + 1, 0), period) if len(at) else np.zeros(0, bool)
-                full = np.flatnonzero(near & (w.left >= length)) if len(at) else at
-                yield _hash_rows(b["id"], w.texts[full] + w.first, windows(w, length)[full])
+    def extended(first: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                for w in blocks(b["text"]):
+                    at, hashes = _anchors(w, period, size)
+                    at = at[_flags(b["anchors"], w, at, hashes)]
+                    if not len(at):
+                        continue
+                    near = covered(len(w.hashes), np.maximum(at - period + 1, 0), period) & (w.left >= length)
+                    full = windows(w, length)
+                    picked = full % np.uint64(PICKED) == 0
+                    if not first:
+                        known = np.flatnonzero(near & picked)
+                        known = known[_flags(b["picked"], w, known, full[known])]
+                        bare = np.flatnonzero(~covered(len(near), known, length))
+                        near &= covered(len(near), np.maximum(bare - length + 1, 0), length) & ~picked
+                    at = np.flatnonzero(near & picked if first else near)
+                    yield _hash_rows(b["id"], w.texts[at] + w.first, full[at])
+
+        return run
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for w in blocks(b["text"]):
                 every = np.flatnonzero(w.left >= length)
-                hit = every[_flags(b["found"], w, w.first, every, windows(w, length)[every])]
-                gone = covered(len(w.hashes), hit, length)
-                yield _cleaned_rows(b["id"], w, gone)
-
-    # Both joins read the texts dealt by id; Spark writes that exchange once.
-    repeated = _repeated(texts.mapInArrow(anchors, f"id {kind}, hash bigint"))
-    candidates = _with_found(texts, repeated).mapInArrow(extended, f"id {kind}, hash bigint")
+                full = windows(w, length)[every]
+                hit = every[_flags(b["picked"], w, every, full) | _flags(b["others"], w, every, full)]
+                yield _cleaned_rows(b["id"], w, covered(len(w.hashes), hit, length))
+
+    # All joins read the texts dealt by id; Spark writes that exchange once.
+    hashed = f"id {kind}, hash bigint"
+    anchored = _with(texts, _repeated(texts.mapInArrow(anchors, hashed)), "anchors")
+    picked = _repeated(anchored.mapInArrow(extended(True), hashed))
+    others = _repeated(_with(anchored, picked, "picked").mapInArrow(extended(False), hashed))
     return (
-        _with_found(texts, _repeated(candidates))
+        _with(_with(texts, picked, "picked"), others, "others")
         .mapInArrow(cleaned, f"id {kind}, text string, n_words bigint, n_removed bigint")
         .withColumnRenamed("id", id_col)
     )
 
 
-def _with_found(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """Texts with their array ``found``, null where there is none."""
+def _with(texts: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """Add the array ``name`` of hashes found for each text, null where there are none."""
     t, f = texts.alias("t"), found.alias("f")
-    return t.join(f, F.col("t.id").eqNullSafe(F.col("f.id")), "left").select("t.id", "t.text", "f.found")
+    return t.join(f, F.col("t.id").eqNullSafe(F.col("f.id")), "left").select("t.*", F.col("f.found").alias(name))
 
 
 def _cleaned_rows(ids: pa.Array, words, gone: np.ndarray) -> pa.RecordBatch:

@@ -41,6 +41,7 @@ def _byte_values(lower: bool) -> np.ndarray:
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+_SIGN = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _VALUES = {lower: _byte_values(lower) for lower in (False, True)}
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -107,21 +108,25 @@ def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8), at.astype(np.int64)
 
 
-def blocks(texts: pa.Array, lower: bool = False, size: int = BLOCK_BYTES) -> Iterator[Words]:
-    """The words of ``texts`` in blocks of about ``size`` bytes; ``lower`` ignores the case of A to Z."""
+def blocks(texts: pa.Array, lower: bool = False, size: int = BLOCK_BYTES, signs: bool = True) -> Iterator[Words]:
+    """The words of ``texts`` in blocks of about ``size`` bytes.
+
+    ``lower`` ignores the case of A to Z. Without ``signs``, every ASCII
+    character but letters and digits separates words.
+    """
     data, at = _flat(texts)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
         last = min(last, len(texts))
-        yield _words(data[at[first] : at[last]], at[first : last + 1] - at[first], first, lower)
+        yield _words(data[at[first] : at[last]], at[first : last + 1] - at[first], first, lower, _SPACE if signs else _SIGN)
         first = last
 
 
-def _words(data: np.ndarray, at: np.ndarray, first: int, lower: bool) -> Words:
+def _words(data: np.ndarray, at: np.ndarray, first: int, lower: bool, blank: np.ndarray) -> Words:
     n = len(data)
     space = np.ones(n + 2, bool)
-    space[1:-1] = _SPACE[data]
+    space[1:-1] = blank[data]
     edge = np.zeros(n + 1, bool)
     edge[at] = True
     inside = ~space[1:-1]
@@ -147,6 +152,14 @@ def windows(words: Words, length: int) -> np.ndarray:
     return out
 
 
+def whole(words: Words) -> np.ndarray:
+    """A hash of each text's word sequence."""
+    up, down = _powers(_WORD_STEP, len(words.hashes) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * up[: len(words.hashes)])])
+    ends = np.cumsum(words.counts)
+    return mix((sums[ends] - sums[ends - words.counts]) * down[ends - words.counts] + words.counts.astype(np.uint64))
+
+
 def covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
     """Which of n words lie in a window of ``length`` words that begins at one of ``starts``."""
     step = np.zeros(n + 1, np.int64)
