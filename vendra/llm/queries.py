@@ -5,20 +5,83 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendra.llm import language_model, quality
 from vendra.llm.jaccard import near_duplicates
+from vendra.llm.leaks import find_leaks
+from vendra.llm.lines import drop_shared_lines
+from vendra.llm.packing import pack
+from vendra.llm.personal_data import personal_data
+from vendra.llm.sharding import assign_shards
 from vendra.llm.substrings import remove_repeats
+from vendra.llm.urls import Rule, judge_urls
+
+URL_RULES = (
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+SHARDS = tuple(f"shard-{k:03d}" for k in range(64))
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data per document: counts by kind and the places of all spans."""
+    found = personal_data(_table(spark, root, "documents"))
+    certain = F.filter("spans", lambda s: s["certain"])
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(places(certain), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's counts, and whether the quality rules keep it."""
+    return quality.judge(_table(spark, root, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of texts that share 85 % of their four-word n-grams."""
     return near_duplicates(_table(spark, root, "documents"), n=4, percent=85)
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain benchmark items, also with some words changed: a row per document and item."""
+    return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document goes in training sequences of 2,048 words."""
+    return pack(_table(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document, of 64."""
+    return assign_shards(_table(spark, root, "documents").select("doc_id"), SHARDS)
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur elsewhere, as a digest."""
     left = remove_repeats(_table(spark, root, "documents"), length=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of all documents, learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score(_table(spark, root, "documents"), held_out)
+
+
+def url_verdicts(pages: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Allow or block every page by rules for sites and languages, then by a list of unwanted addresses."""
+    return judge_urls(pages.select("page_id", "url"), URL_RULES, unwanted).select("page_id", "host", "path", "rule", "verdict")
+
+
+def shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without lines that ten documents hold, as a digest."""
+    left = drop_shared_lines(_table(spark, root, "documents").select("doc_id", "text"), min_docs=10)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
