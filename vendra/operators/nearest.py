@@ -1,10 +1,11 @@
 """Nearest site for every point (users to distribution centres).
 
-The site table is a small dimension. Its size is checked against a bound,
-then its rows become one literal array and every point picks the closest
-entry with ``transform`` + ``array_min``. That is a plain projection: no
-shuffle, no join and no point x site rows. Ties go to the smaller site id
-because ``array_min`` orders the structs by distance, then id.
+A few sites become one literal array that every point scores in place: no
+shuffle and no join. With more sites the globe is cut into cells. For each cell
+that holds points, the sites that can be nearest to any place in it are listed:
+those no further from its centre than the closest site plus the cell's width.
+Points then meet only their cell's list. Both ways give the same answer; equal
+distances go to the smaller site id.
 """
 
 from __future__ import annotations
@@ -16,60 +17,59 @@ from pyspark.sql import functions as F
 
 from vendra.functions.columns import distance_km
 
-# Largest site table turned into a literal array.
-MAX_SITES = 10_000
+#: Up to so many sites travel in the plan itself.
+IN_PLAN = 200
 
+CELL_DEGREES = 5
+#: More than the length of a cell's diagonal, which no place in it exceeds from its centre twice.
+CELL_WIDTH_KM = CELL_DEGREES * 160.0
 
-def site_array(
+
+def nearest_sites(
+    points: DataFrame,
     sites: DataFrame,
     site_id: str,
-    lat: str,
-    lon: str,
-    carry: Sequence[str] = (),
-    max_sites: int = MAX_SITES,
-) -> Column:
-    """Literal array of the located sites, after checking the site count bound."""
-    located = sites.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(site_id, lat, lon, *carry)
-    rows = located.limit(max_sites + 1).collect()
-    if len(rows) > max_sites:
-        raise ValueError(
-            f"{len(rows)}+ sites exceed the bound of {max_sites} for the nearest-site search; "
-            "raise max_sites only if the site table is known to stay small"
-        )
-    schema = {f.name: f.dataType for f in located.schema.fields}
-    entries = [
-        F.struct(
-            F.lit(r[site_id]).cast(schema[site_id]).alias("id"),
-            F.lit(r[lat]).cast("double").alias("lat"),
-            F.lit(r[lon]).cast("double").alias("lon"),
-            *[F.lit(r[c]).cast(schema[c]).alias(c) for c in carry],
-        )
-        for r in rows
-    ]
-    if not entries:
-        return F.array().cast(
-            "array<struct<id:bigint,lat:double,lon:double{}>>".format(
-                "".join(f",{c}:{schema[c].simpleString()}" for c in carry)
-            )
-        )
-    return F.array(*entries)
-
-
-def nearest_site(
-    points: DataFrame,
-    lat: str,
-    lon: str,
-    sites: Column,
+    lat: str = "latitude",
+    lon: str = "longitude",
     carry: Sequence[str] = (),
-) -> Column:
-    """Struct ``(distance, id, *carry)`` of the closest site in ``sites``; NULL without sites."""
-    pts_lat, pts_lon = F.col(lat), F.col(lon)
-    scored = F.transform(
-        sites,
-        lambda s: F.struct(
-            distance_km(pts_lon, pts_lat, s["lon"], s["lat"]).alias("distance"),
-            s["id"].alias("id"),
-            *[s[c].alias(c) for c in carry],
-        ),
+) -> DataFrame:
+    """Add ``nearest`` to every point: a struct of ``distance`` in km, ``id`` and the ``carry`` columns of its closest site.
+
+    ``lat`` and ``lon`` name the coordinates in both tables. Sites without
+    coordinates are ignored; ``nearest`` is NULL for points without them, and
+    for all points when there is no site.
+    """
+    located = sites.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        F.struct(F.col(site_id).alias("id"), F.col(lat).cast("double").alias("lat"), F.col(lon).cast("double").alias("lon"), *carry).alias("site")
     )
-    return F.array_min(scored)
+    few = located.limit(IN_PLAN + 1).collect()
+    if len(few) <= IN_PLAN:
+        kind = located.schema["site"].dataType
+        array = F.array(*[_literal(r.site, kind) for r in few]) if few else F.array().cast(f"array<{kind.simpleString()}>")
+        return points.withColumn("nearest", _closest(array, lat, lon, carry))
+    cell = F.struct(*(F.floor(F.col(c).cast("double") / CELL_DEGREES).alias(c) for c in (lat, lon)))
+    placed = points.withColumn("_cell", F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), cell))
+    lists = _lists(placed.where("_cell is not null").select("_cell").distinct(), located, lat, lon)
+    return placed.join(lists, "_cell", "left").withColumn("nearest", _closest(F.col("_sites"), lat, lon, carry)).drop("_cell", "_sites")
+
+
+def _literal(row, kind) -> Column:
+    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in kind.fields])
+
+
+def _closest(sites: Column, lat: str, lon: str, carry: Sequence[str]) -> Column:
+    def scored(s: Column) -> Column:
+        far = distance_km(F.col(lon), F.col(lat), s["lon"], s["lat"])
+        return F.struct(far.alias("distance"), s["id"].alias("id"), *[s[c].alias(c) for c in carry])
+
+    return F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), F.array_min(F.transform(sites, scored)))
+
+
+def _lists(cells: DataFrame, located: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Per cell, the sites that may be nearest to a place in it. The globe has a fixed number of cells."""
+    every = cells.agg(F.collect_list("_cell").alias("c")).scalar()
+    middle = lambda c: (F.col(f"_cell.{c}") + 0.5) * CELL_DEGREES
+    away = located.select("site", F.explode(every).alias("_cell"))
+    away = away.withColumn("far", distance_km(middle(lon), middle(lat), F.col("site.lon"), F.col("site.lat")))
+    least = away.groupBy("_cell").agg((F.min("far") + CELL_WIDTH_KM).alias("reach"))
+    return away.join(least, "_cell").where("far <= reach").groupBy("_cell").agg(F.collect_list("site").alias("_sites"))

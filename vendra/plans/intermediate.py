@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendra.functions.columns import month_start
-from vendra.operators.nearest import nearest_site, site_array
+from vendra.operators.nearest import nearest_sites
 
 
 def order_items_enriched(items: DataFrame, units: DataFrame) -> DataFrame:
@@ -93,22 +93,15 @@ def user_closest_dc(users: DataFrame, centers: DataFrame) -> DataFrame:
     """The nearest distribution centre of every located user row.
 
     Centres without coordinates are ignored; equal distances go to the smaller
-    centre id. The centre table is small and bounded, so it travels as a
-    literal array and each user row scores it in place (see
-    :mod:`vendra.operators.nearest`).
+    centre id (see :mod:`vendra.operators.nearest`).
     """
-    sites = site_array(centers, "distribution_center_id", "latitude", "longitude", carry=["name"])
     located = users.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    best = nearest_site(located, "latitude", "longitude", sites, carry=["name"])
-    return (
-        located.select("user_id", best.alias("_best"))
-        .where(F.col("_best").isNotNull())
-        .select(
-            "user_id",
-            F.col("_best.id").alias("distribution_center_id"),
-            F.col("_best.name").alias("dc_name"),
-            F.col("_best.distance").alias("distance_in_kms"),
-        )
+    best = nearest_sites(located.select("user_id", "latitude", "longitude"), centers, "distribution_center_id", carry=["name"])
+    return best.where(F.col("nearest").isNotNull()).select(
+        "user_id",
+        F.col("nearest.id").alias("distribution_center_id"),
+        F.col("nearest.name").alias("dc_name"),
+        F.col("nearest.distance").alias("distance_in_kms"),
     )
 
 
