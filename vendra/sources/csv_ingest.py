@@ -30,12 +30,14 @@ def load_csv(
     path: str,
     schema: T.StructType,
     column_mapping: dict[str, str] | None = None,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> tuple[DataFrame, bool]:
     """Read one headed CSV into ``schema``'s columns and types.
 
     Every field is read as text first (no inference); ``column_mapping``
-    renames header names before matching. Missing columns become NULL.
+    renames header names before matching. Missing columns become NULL. With
+    ``multi_line``, quoted fields may hold line breaks, but a file is then read
+    by one task.
     Returns the typed rows and whether the file had an ``updated_at`` column.
     """
     raw = (

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,14 @@ def load_if_empty(spark: SparkSession, read: Reader, store: TableStore, tables:
     return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint")
 
 
+def _overlapping(store: TableStore, name: str, first: datetime, last: datetime) -> set[str]:
+    """Tags of the stored intervals that share an instant with [first, last)."""
+    version = store.current(name)
+    tags = {p["tag"] for p in version.parts if p.get("tag")} if version else set()
+    bounds = {t: [datetime.fromisoformat(x) for x in t.split("/")] for t in tags}
+    return {t for t, (a, b) in bounds.items() if a < last and first < b}
+
+
 def interval_load(
     spark: SparkSession,
     read: Reader,
@@ -122,16 +131,19 @@ def interval_load(
     """Daily incremental load: rows created in ``[start, end)`` for five tables, full reload of two.
 
     Interval rows are stored under the interval's tag, so re-running the same
-    interval replaces them instead of doubling them; other intervals are
-    untouched. The ``created_at`` filter reaches the Parquet scan. Reports
+    interval, however its bounds are written, replaces them instead of doubling
+    them. Of an earlier interval that overlaps this one, only the rows outside
+    it stay. The ``created_at`` filter reaches the Parquet scan. Reports
     ``table_name, mode, rows`` (rows held for the interval, or the whole table).
     """
-    lo, hi = to_ts(start), to_ts(end)
-    tag = f"{start}/{end}"
+    first, last = datetime.fromisoformat(start), datetime.fromisoformat(end)
+    tag = f"{first.isoformat()}/{last.isoformat()}"
+    inside = (F.col(created_at) >= to_ts(str(first))) & (F.col(created_at) < to_ts(str(last)))
     rows = []
     for name in INTERVAL_TABLES:
-        part = read(name).where((F.col(created_at) >= lo) & (F.col(created_at) < hi))
-        store.replace_tagged(name, part, tag)
+        for other in _overlapping(store, name, first, last) - {tag}:
+            store.replace_tagged(name, store.tagged_rows(name, other).where(~inside), other)
+        store.replace_tagged(name, read(name).where(inside), tag)
         rows.append((name, "interval", store.tagged_rows(name, tag).count()))
     for name in FULL_RELOAD_TABLES:
         write_truncate(store, name, read(name))

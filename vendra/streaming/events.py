@@ -64,9 +64,7 @@ def read_ingested(spark: SparkSession, target: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(target)
 
 
-HOURLY_PARTIAL_SCHEMA = (
-    "window_start timestamp, event_type string, session_id string, events bigint, anonymous_events bigint"
-)
+HOURLY_SCHEMA = "window_start timestamp, id bigint, event_type string, session_id string, anonymous boolean"
 
 
 def hourly_event_counts(
@@ -77,21 +75,20 @@ def hourly_event_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process the arrived event files into hourly partial counts stored under ``state``."""
+    """Store the arrived events under ``state`` with their hour and what is counted of them.
+
+    The stream itself keeps no state. Copies of an event carry the same time, so
+    they are dropped among the stored rows of their hour.
+    """
     events = read_event_stream(spark, source, schema, max_files_per_trigger).where(F.col("created_at").isNotNull())
-    fresh = events.dropDuplicates(["id"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(
-            F.window("created_at", "1 hour").start.alias("window_start"), "event_type", "session_id"
-        ).agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("user_id").isNull()).alias("anonymous_events"),
-        )
-        partial.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        hour = F.window("created_at", "1 hour").start.alias("window_start")
+        rows = batch.select(hour, "id", "event_type", "session_id", F.col("user_id").isNull().alias("anonymous"))
+        rows.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
 
     query = (
-        fresh.writeStream.foreachBatch(store_batch)
+        events.writeStream.foreachBatch(store_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -100,11 +97,14 @@ def hourly_event_counts(
 
 
 def hourly_counts_table(spark: SparkSession, state: str) -> DataFrame:
-    """Current hourly counts from the stored partials."""
-    partials = spark.read.schema(HOURLY_PARTIAL_SCHEMA).parquet(f"{state}/batch=*")
-    g = partials.groupBy("window_start", "event_type").agg(
+    """Current hourly counts of the stored events, each once."""
+    stored = spark.read.schema(HOURLY_SCHEMA).parquet(f"{state}/batch=*").dropDuplicates(["window_start", "id"])
+    per_session = stored.groupBy("window_start", "event_type", "session_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if("anonymous").alias("anonymous_events")
+    )
+    g = per_session.groupBy("window_start", "event_type").agg(
         F.sum("events").cast("long").alias("events"),
-        F.count_distinct("session_id").alias("sessions"),
+        F.count("session_id").alias("sessions"),
         F.sum("anonymous_events").cast("long").alias("anonymous_events"),
     )
     return g.select(
@@ -116,7 +116,7 @@ def hourly_counts_table(spark: SparkSession, state: str) -> DataFrame:
 
 FUNNEL_PARTIAL_SCHEMA = (
     "event_creation_date date, traffic_source string, browser string, session_id string, "
-    "_has_product boolean, _has_cart boolean, _has_purchase boolean"
+    "_has_product boolean, _has_cart boolean, _has_purchase boolean, event_month date"
 )
 
 FUNNEL_COLUMNS = (
@@ -144,21 +144,19 @@ def funnel_stream(
     """Maintain the daily funnel table from the arriving event files.
 
     Each batch stores its per-session stage flags under its batch id, then
-    recomputes the funnel rows of the months it touched from all stored flags
-    and overwrites only those months' partitions of ``funnel_table``.
+    recomputes the funnel rows of the months it touched from those months'
+    stored flags and overwrites only their partitions of ``funnel_table``.
     """
     events = read_event_stream(spark, source, schema, max_files_per_trigger)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        marts.funnel_sessions(batch).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
-        months = (
-            spark.read.schema(FUNNEL_PARTIAL_SCHEMA).parquet(f"{state}/batch={batch_id}")
-            .select(month_start("event_creation_date").alias("_m")).distinct()
-        )
-        partials = spark.read.schema(FUNNEL_PARTIAL_SCHEMA).parquet(f"{state}/batch=*")
-        touched = partials.join(
-            months, month_start(partials["event_creation_date"]).eqNullSafe(months["_m"]), "left_semi"
-        )
+        flags = marts.funnel_sessions(batch).withColumn("event_month", month_start("event_creation_date"))
+        flags.write.mode("overwrite").partitionBy("event_month").parquet(f"{state}/batch={batch_id}")
+        stored = spark.read.schema(FUNNEL_PARTIAL_SCHEMA).option("basePath", state)
+        new = stored.parquet(f"{state}/batch={batch_id}")
+        months = [r.event_month for r in new.select("event_month").distinct().collect()]
+        month = F.col("event_month")
+        touched = stored.parquet(f"{state}/batch=*").where(month.isin([m for m in months if m]) | (month.isNull() & F.lit(None in months)))
         (
             _funnel_from_partials(touched)
             .withColumn("event_month", month_start("event_creation_date"))
