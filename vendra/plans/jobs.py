@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vendra.functions.columns import to_ts
 from vendra.operators.history import assert_one_open, scd2_check, scd2_timestamp
 from vendra.operators.merge import incremental_append, incremental_merge
-from vendra.plans import intermediate, marts
+from vendra.plans import analyses, intermediate, marts, staging
 from vendra.plans.warehouse import PRODUCT_CHECK_COLUMNS, Warehouse
 from vendra.sources.store import TableStore
 
@@ -103,6 +103,36 @@ def fact_orders_delta(w: Warehouse, since: Column) -> DataFrame:
     return marts.fact_orders(changed, lines, w.loaded_at)
 
 
+def quarantine_orders(store: TableStore, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Write orders that pass all rules to ``orders_accepted`` and the others, with the rules broken, to ``orders_quarantined``.
+
+    Returns every order row with ``accepted`` and ``broken_rules``, as stored.
+    """
+    store.overwrite("orders_judged", analyses.order_rules(orders, lines))
+    judged = store.read("orders_judged")
+    store.overwrite("orders_accepted", judged.where("accepted").drop("accepted", "broken_rules"))
+    store.overwrite("orders_quarantined", judged.where("not accepted").drop("accepted"))
+    return judged
+
+
+def apply_order_changes(store: TableStore, orders: DataFrame, enriched: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """Upsert raw orders and correct the order fact, looking back for orders that arrive late.
+
+    Of ``orders``, those updated after the newest stored update less
+    ``lookback_days`` replace or join the stored ones. A missing or empty table
+    takes all of them. Repeating a run changes only ``loaded_at``.
+    """
+    stored = store.read_or_none("shop_orders")
+    newest = stored.agg(F.max("updated_at")).first()[0] if stored is not None else None
+    changed = orders if newest is None else orders.where(F.col("updated_at") > F.lit(newest) - F.make_dt_interval(F.lit(lookback_days)))
+    ids = changed.select("order_id")
+    fact = marts.fact_orders(staging.stg_orders(changed), enriched.join(ids.distinct(), "order_id", "left_semi"))
+    for name, rows in (("fact_orders", fact), ("shop_orders", changed)):
+        old = store.read_or_none(name)
+        store.overwrite(name, rows if old is None else old.join(ids, "order_id", "left_anti").unionByName(rows))
+    return store.read("fact_orders")
+
+
 LIGHT_MARTS = ("dim_date", "dim_users", "dim_products", "fact_orders", "daily_kpis", "funnel_daily", "product_performance")
 
 

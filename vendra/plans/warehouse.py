@@ -189,9 +189,12 @@ class Warehouse:
         return reports.retention_at_period(self.cohort_retention, n)
 
     # -- checks
+    def check_revenue_consistency(self, tol: float = 0.01) -> DataFrame:
+        return checks.check_revenue_consistency(self.fact_sales, self.fact_orders, tol)
+
     def quality_tests(self, run_ts: str = "2026-01-10 00:00:00") -> dict:
         return checks.quality_tests(
-            self.staged(), self.order_items_enriched, self.fact_orders, self.dim_users, self.dim_products, run_ts,
+            self.staged(), self.fact_sales, self.fact_orders, self.dim_users, self.dim_products, run_ts,
         )
 
     def mart(self, name: str) -> DataFrame | None:

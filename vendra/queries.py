@@ -17,10 +17,10 @@ from vendra.operators.merge import cascade_status, latest_per_key, upsert
 from vendra.operators.quality import null_profile as _null_profile
 from vendra.operators.quality import row_counts
 from vendra.operators.sampling import sample_keys, select_rows, weighted_assign
-from vendra.plans import checks, jobs, reports
+from vendra.plans import analyses, checks, intermediate, jobs, reports
 from vendra.plans.warehouse import Warehouse
 from vendra.sources import raw
-from vendra.sources.schemas import LOAD_TABLES, SCHEMAS
+from vendra.sources.schemas import LOAD_TABLES
 from vendra.sources.store import TableStore, new_run_dir
 from vendra.sources.tables import SourceTables
 
@@ -157,10 +157,42 @@ def centre_monthly_fulfilment(spark: SparkSession, root: str) -> DataFrame:
 def shipping_distance_per_item(spark: SparkSession, root: str) -> DataFrame:
     w = warehouse(spark, root)
     latest = reports.latest_user_rows(w.stg_users)
-    from vendra.plans.intermediate import user_closest_dc as closest_of
+    closest = intermediate.user_closest_dc(latest, w.stg_distribution_centers)
+    return reports.shipping_distance_per_item(w.order_items_enriched, latest, w.stg_distribution_centers, closest)
 
-    closest = closest_of(latest, w.stg_distribution_centers)
-    return reports.shipping_distance_per_item(w.order_items_enriched, w.stg_users, w.stg_distribution_centers, closest)
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar from the year of the first order in 2018 to 2027; it depends on no table."""
+    return warehouse(spark, root).dim_date
+
+
+def dim_date_report(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return analyses.dim_date_report(w.dim_date, w.daily_kpis)
+
+
+def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return analyses.stock_turnover(w.stg_inventory_items, w.stg_order_items)
+
+
+def session_funnel_ordered(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return analyses.session_funnel_ordered(w.stg_events, reports.session_summary(w.stg_events))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.products_bought_together(warehouse(spark, root).stg_order_items)
+
+
+def orders_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Split orders into accepted and quarantined ones before the marts read them."""
+    src = SourceTables(spark, root)
+    judged = jobs.quarantine_orders(_store(spark, "quarantine"), src.orders.where("order_id is not null"), src.order_items)
+    return judged.select(
+        "order_id", "user_id", "status", F.col("created_at").cast("timestamp"), F.col("updated_at").cast("timestamp"),
+        F.col("num_of_item").cast("bigint"), "accepted", "broken_rules",
+    )
 
 
 def orders_as_of(spark: SparkSession, root: str, as_of: str = "2025-07-01 00:00:00") -> DataFrame:
@@ -203,10 +235,8 @@ def check_negative_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_revenue_consistency(spark: SparkSession, root: str, tol: float = 0.01) -> DataFrame:
-    # Sales rows per order equal enriched lines per order (one current
-    # dimension version per key), so the line revenue is taken from them.
-    w = warehouse(spark, root)
-    return checks.check_revenue_consistency(w.order_items_enriched, w.fact_orders, tol)
+    """Guards against joins that multiply lines: reads the sales fact as it is built."""
+    return warehouse(spark, root).check_revenue_consistency(tol)
 
 
 def check_status_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -327,4 +357,3 @@ def raw_interval_load(
     return raw.interval_load(spark, src.table, store, start, end)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["SCHEMAS"]
