@@ -37,3 +37,17 @@ def test_interval_filter_is_pushed_to_the_scan(spark, data_dir):
     ).select("order_id")
     plan = physical_plan(df)
     assert "PushedFilters" in plan and "GreaterThanOrEqual(created_at" in plan
+
+
+def test_lines_and_events_are_dealt_once(spark, data_dir):
+    """Without broadcasts, as with large tables: units, orders and lines by order; events by session."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        root = os.path.join(data_dir, "sf0.001")
+        orders, sessions = (physical_plan(f(spark, root)).split("\n\n")[0] for f in (q.fact_orders, q.session_summary))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    # Lines by unit, units by id, lines by order, orders by order.
+    assert orders.count("Exchange") == 4
+    assert sessions.count("Exchange") == 1

@@ -89,19 +89,13 @@ def null_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     """
     parts = []
     for name, df in tables.items():
-        cols = df.columns
-        agg = df.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
-        )
-        stacked = agg.select(
-            F.lit(name).alias("table_name"),
-            F.col("_rows").alias("row_count"),
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count")) for i, c in enumerate(cols)])
-            ).alias("_c"),
-        )
-        parts.append(stacked.select("table_name", "_c.column_name", "row_count", "_c.null_count"))
+        # As SQL text, a table's many expressions reach Spark in one call.
+        names = [c.replace("`", "``") for c in df.columns]
+        counts = df.selectExpr("count(1) AS _rows", *[f"count_if(`{c}` IS NULL) AS _n{i}" for i, c in enumerate(names)])
+        labels = [c.replace("\\", "\\\\").replace("'", "\\'") for c in df.columns]
+        pairs = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(labels))
+        stacked = counts.selectExpr("_rows AS row_count", f"stack({len(names)}, {pairs}) AS (column_name, null_count)")
+        parts.append(stacked.select(F.lit(name).alias("table_name"), "column_name", "row_count", "null_count"))
     if not parts:
         return spark.createDataFrame([], "table_name string, column_name string, row_count bigint, null_count bigint, null_pct double")
     out = reduce(DataFrame.unionByName, parts)

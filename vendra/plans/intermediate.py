@@ -14,8 +14,10 @@ def order_items_enriched(items: DataFrame, units: DataFrame) -> DataFrame:
 
     A left join on ``inventory_item_id``; stock units are unique by id, so the
     join never multiplies lines. The order header is not joined: it would add
-    no column.
+    no column. Lines without a unit match nothing; their own id spreads them
+    over all tasks, where they would otherwise meet in one.
     """
+    spread = lambda key, row: F.when(key.isNull(), F.xxhash64(row)).otherwise(F.lit(0))
     u = units.select(
         F.col("inventory_item_id").alias("_unit_id"),
         F.col("cost").alias("inventory_cost"),
@@ -23,7 +25,9 @@ def order_items_enriched(items: DataFrame, units: DataFrame) -> DataFrame:
         F.col("sold_at").alias("inventory_sold_at"),
         "product_distribution_center_id",
     )
-    joined = items.join(u, items["inventory_item_id"] == u["_unit_id"], "left")
+    same_unit = items["inventory_item_id"] == u["_unit_id"]
+    same_spread = spread(items["inventory_item_id"], items["order_item_id"]) == spread(u["_unit_id"], u["_unit_id"])
+    joined = items.join(u, same_unit & same_spread, "left")
     return joined.select(
         "order_item_id", "order_id", "user_id", "product_id", "inventory_item_id",
         F.col("status").alias("order_item_status"),

@@ -34,16 +34,14 @@ class SnapshotRun:
 def snapshot_users(store: TableStore, users: DataFrame, run_ts: str, table: str = "snap_users") -> DataFrame:
     """Run the user snapshot (new version when ``updated_at`` advances) and publish it.
 
-    Fails when the result would hold two open versions of one id.
+    Fails, and publishes nothing, when the result would hold two open versions of one id.
     """
     history = store.read_or_none(table)
     if history is not None and history.isEmpty():
         history = None
     out = scd2_timestamp(history, users, "id", to_ts(run_ts))
-    store.overwrite(table, out)
-    published = store.read(table)
-    assert_one_open(published, "id")
-    return published
+    store.overwrite(table, out, check=lambda written: assert_one_open(written, "id"))
+    return store.read(table)
 
 
 def snapshot_products(store: TableStore, products: DataFrame, run_ts: str, table: str = "snap_products") -> DataFrame:
@@ -52,10 +50,8 @@ def snapshot_products(store: TableStore, products: DataFrame, run_ts: str, table
     if history is not None and history.isEmpty():
         history = None
     out = scd2_check(history, products, "id", PRODUCT_CHECK_COLUMNS, to_ts(run_ts))
-    store.overwrite(table, out)
-    published = store.read(table)
-    assert_one_open(published, "id")
-    return published
+    store.overwrite(table, out, check=lambda written: assert_one_open(written, "id"))
+    return store.read(table)
 
 
 def run_snapshots(store: TableStore, runs: Sequence[SnapshotRun]) -> tuple[DataFrame, DataFrame]:

@@ -163,10 +163,11 @@ def order_line_totals(enriched: DataFrame) -> DataFrame:
     """Per order: line totals, costs, profit and status counts (repeated lines count).
 
     Lines are first reduced per (order, line id), so ``total_items`` (distinct
-    line ids) is a plain count in the second step and both steps aggregate
-    partially before their shuffle.
+    line ids) is a plain count in the second step. An order has few lines, so
+    they are dealt by order once, which serves both steps and the join with
+    the orders.
     """
-    per_line = enriched.groupBy("order_id", "order_item_id").agg(
+    per_line = enriched.repartition("order_id").groupBy("order_id", "order_item_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("sale_price").alias("_sale"),
         F.sum("inventory_cost").alias("_cost"),

@@ -241,11 +241,11 @@ def session_summary(events: DataFrame) -> DataFrame:
     """One row per session: span, distinct events, first source and browser, stages reached.
 
     Events are first reduced per (session, event id), which removes repeated
-    deliveries, then per session; both steps aggregate partially, so a busy
-    session or crawler never lands whole in one task.
+    deliveries, then per session. A session is short, also a crawler's, so the
+    events are dealt by session once for both steps.
     """
     et = F.col("event_type")
-    per_event = events.where(F.col("session_id").isNotNull()).groupBy("session_id", "event_id").agg(
+    per_event = events.where(F.col("session_id").isNotNull()).repartition("session_id").groupBy("session_id", "event_id").agg(
         F.min("created_at").alias("_first"),
         F.max("created_at").alias("_last"),
         F.min("user_id").alias("_user"),

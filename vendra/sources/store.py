@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,7 +105,8 @@ class TableStore:
         number = 0 if previous is None else previous.number + 1
         entry = json.dumps({"schema": schema.json(), "parts": parts})
         log_row = self.spark.createDataFrame([(number, entry)], _LOG_SCHEMA)
-        log_row.coalesce(1).write.mode("overwrite").json(f"{self._log(name)}/v{number:08d}")
+        # Of two jobs that publish at once, the second fails instead of hiding the first one's version.
+        log_row.coalesce(1).write.mode("errorifexists").json(f"{self._log(name)}/v{number:08d}")
         return Version(number, schema.json(), parts)
 
     def _write_data(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -122,10 +124,12 @@ class TableStore:
         self._commit(name, None, schema, [])
         return True
 
-    def overwrite(self, name: str, df: DataFrame) -> Version:
-        """Replace the table's contents with ``df`` (published after the write completes)."""
+    def overwrite(self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> Version:
+        """Replace the table's contents with ``df``, once it is written and ``check`` accepts what was written."""
         previous = self.current(name)
         data = self._write_data(name, df)
+        if check is not None:
+            check(self.spark.read.schema(df.schema).parquet(data))
         return self._commit(name, previous, df.schema, [{"path": data, "tag": None}])
 
     def append(self, name: str, df: DataFrame) -> Version:
