@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendra.llm.graph import kept
-from vendra.llm.words import Words, blocks, mix
+from vendra.llm.words import Words, batch, blocks, mix
 
 #: Classes of single words, and classes by the word's end.
 SINGLE, ENDINGS = 16, 16
@@ -71,7 +71,8 @@ def tokens(w: Words) -> Tokens:
     second = np.where(size > 1, w.data[np.maximum(w.ends - 2, 0)], 0).astype(np.uint64)
     endings = (mix(last * np.uint64(256) + second) % np.uint64(ENDINGS)).astype(np.int64)
     counts = w.counts + 1
-    return Tokens(np.insert(w.hashes, after, END), np.insert(endings, after, 0), np.repeat(np.arange(len(counts)), counts), counts)
+    texts = np.repeat(np.arange(len(counts)), counts)
+    return Tokens(np.insert(w.hashes, after, END), np.insert(endings, after, 0), texts, counts)
 
 
 def _look_up(keys: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,11 +137,12 @@ def _train(texts: DataFrame, model: Model) -> Model:
                 own.learn(t, squares)
                 seen += len(t.hashes)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([(own.weights * np.float32(seen)).tobytes()]), pa.array([seen])], ["weights", "seen"])
+            yield batch(weights=pa.array([(own.weights * np.float32(seen)).tobytes()]), seen=pa.array([seen]))
 
     for part in range(ROUNDS):
         rows = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part).select("text")
-        copies = rows.mapInArrow(learn, "weights binary, seen bigint").rdd.map(lambda r: (np.frombuffer(r.weights, np.float32), r.seen))
+        copies = rows.mapInArrow(learn, "weights binary, seen bigint").rdd
+        copies = copies.map(lambda r: (np.frombuffer(r.weights, np.float32), r.seen))
         total, seen = copies.treeAggregate((np.float32(0), 0), _add, _add)
         if seen:
             model = Model(model.single, (total / np.float32(seen)).reshape(ROWS, CLASSES), model.bias)
@@ -173,9 +175,10 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
             if parts:
                 word, first, n = np.unique(np.concatenate([t.hashes for t in parts]), return_index=True, return_counts=True)
                 ending = np.concatenate([t.endings for t in parts])[first]
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending), pa.array(n)], ["word", "ending", "n"])
+                yield batch(word=word.view(np.int64), ending=ending, n=n)
 
-    words = kept(training.mapInArrow(counted, "word bigint, ending bigint, n bigint").groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
+    words = training.mapInArrow(counted, "word bigint, ending bigint, n bigint").groupBy("word")
+    words = kept(words.agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
     top = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
     by_ending = words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     n_all, n_words = int(by_ending.n.sum()), int(by_ending.words.sum())
@@ -205,18 +208,26 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
                 per_text = lambda x, t=t: np.bincount(t.texts, x, len(t.counts))
                 counts = per_text(np.where(found, log_known[at], 0.0) if len(known) else np.zeros(len(at)))
                 chance = per_text(model.log10(t) - log_size[model.classes(t)])
-                columns = [b["id"][part], b["held_out"][part], b["key"][part], pa.array(t.counts.astype(np.int64)), pa.array(per_text(found).astype(np.int64)), pa.array(counts), pa.array(chance)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "held_out", "key", "n_tokens", "n_known", "counts", "chance"])
+                yield batch(
+                    id=b["id"][part],
+                    held_out=b["held_out"][part],
+                    key=b["key"][part],
+                    n_tokens=t.counts.astype(np.int64),
+                    n_known=per_text(found).astype(np.int64),
+                    counts=counts,
+                    chance=chance,
+                )
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Words not among the commonest, once per text; a row without a word marks each text."""
         for b in batches:
             keys = b["key"].to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([b["key"], pa.nulls(len(keys), pa.int64()), pa.array(np.zeros(len(keys), np.int32))], ["key", "word", "times"])
+            yield batch(key=b["key"], word=pa.nulls(len(keys), pa.int64()), times=np.zeros(len(keys), np.int32))
             for w in blocks(b["text"], lower=True):
                 t = tokens(w)
                 rare = np.flatnonzero(~_look_up(t.hashes, known)[1])
-                yield pa.RecordBatch.from_arrays([pa.array(keys[w.first + t.texts[rare]]), pa.array(t.hashes[rare].view(np.int64)), pa.array(np.ones(len(rare), np.int32))], ["key", "word", "times"])
+                own = keys[w.first + t.texts[rare]]
+                yield batch(key=own, word=t.hashes[rare].view(np.int64), times=np.ones(len(rare), np.int32))
 
     rare = rows.select("key", "text").mapInArrow(others, "key bigint, word bigint, times int")
     n = F.coalesce("n", F.lit(0))
@@ -226,7 +237,8 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         F.sum(F.when((F.col("times") > 0) & (n > 0), 1).otherwise(0)).alias("seen"),
         F.sum(F.when(F.col("times") > 0, F.log10(n + 0.5)).otherwise(0.0)).alias("logs"),
     )
-    table = rows.mapInArrow(scored, f"id {kind}, held_out boolean, key bigint, n_tokens bigint, n_known bigint, counts double, chance double")
+    schema = "held_out boolean, key bigint, n_tokens bigint, n_known bigint, counts double, chance double"
+    table = rows.mapInArrow(scored, f"id {kind}, {schema}")
     total = F.col("counts") + F.col("logs") / F.col("texts")
     return table.join(rare, "key").select(
         F.col("id").alias(id_col),

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendra.llm.words import blocks, windows
+from vendra.llm.words import batch, blocks, windows
 
 BLOCK_ITEMS = 50_000
 
@@ -154,12 +154,18 @@ def _finder(table: pa.Table, errors: float, min_words: int):
         for b in batches:
             hits = list(_search(b["text"], searched))
             row, item, edits, end = (pa.array([h[k] for h in hits], pa.int64()) for k in range(4))
-            yield pa.RecordBatch.from_arrays([b["id"].take(row), item_ids.take(item), edits.cast(pa.int32()), end], ["id", "item_id", "edits", "end_word"])
+            yield batch(id=b["id"].take(row), item_id=item_ids.take(item), edits=edits.cast(pa.int32()), end_word=end)
 
     return run
 
 
-def drop_leaked(docs: DataFrame, items: DataFrame, errors: float = 0.15, min_words: int = 8, text_col: str = "text") -> DataFrame:
+def drop_leaked(
+    docs: DataFrame,
+    items: DataFrame,
+    errors: float = 0.15,
+    min_words: int = 8,
+    text_col: str = "text",
+) -> DataFrame:
     """The rows of ``docs`` whose text holds none of the items, judged as in ``find_leaks``; null texts stay."""
     at = docs.columns.index(text_col)
     for table in _blocks_of(items, "item_id", "text"):

@@ -119,13 +119,15 @@ def find_spans(text: str) -> list[dict]:
             add("phone", _phones(text), SCORES["phone"], True)
         add("iban", _ibans(text), SCORES["iban"], False)
         taken = sorted((s["start"], s["end"]) for s in spans)
-        free = (p for p in _local_phones(text) if not any(a < p[1] and p[0] < b for a, b in taken)) if _CONTEXT["phone"].search(text) else iter(())
-        add("phone", free, SCORES["local phone"], False)
+        if _CONTEXT["phone"].search(text):
+            free = (p for p in _local_phones(text) if not any(a < p[1] and p[0] < b for a, b in taken))
+            add("phone", free, SCORES["local phone"], False)
     return sorted(spans, key=lambda s: (s["start"], KINDS.index(s["kind"]), s["end"]))
 
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double,certain:boolean>>"
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64()), ("certain", pa.bool_())]))
+_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64(), "certain": pa.bool_()}
+_SPANS = pa.list_(pa.struct(list(_SPAN.items())))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

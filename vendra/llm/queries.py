@@ -36,7 +36,8 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     certain = F.filter("spans", lambda s: s["certain"])
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(places(certain), 256).alias("base_sha256"), places("spans").alias("spans"))
+    digest = F.sha2(places(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), digest, places("spans").alias("spans"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendra.llm.words import blocks, covered, windows
+from vendra.llm.words import batch, blocks, covered, windows
 
 #: Perfect difference covers: period, then residues.
 COVERS = {
@@ -63,7 +63,7 @@ def _anchors(words, period: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_rows(ids: pa.Array, texts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(texts)), pa.array(hashes.view(np.int64))], ["id", "hash"])
+    return batch(id=ids.take(pa.array(texts)), hash=hashes.view(np.int64))
 
 
 def _flags(found: pa.Array, words, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -166,12 +166,9 @@ def _cleaned_rows(ids: pa.Array, words, gone: np.ndarray) -> pa.RecordBatch:
         n_gone = int(np.count_nonzero(gone[lo:hi]))
         out.append(b" ".join(compress(found, (~gone[lo:hi]).tolist()) if n_gone else found))
         removed.append(n_gone)
-    return pa.RecordBatch.from_arrays(
-        [
-            ids[words.first : words.first + len(out)],
-            pa.array(out, pa.binary()).cast(pa.string()),
-            pa.array(words.counts.astype(np.int64)),
-            pa.array(removed, pa.int64()),
-        ],
-        ["id", "text", "n_words", "n_removed"],
+    return batch(
+        id=ids[words.first : words.first + len(out)],
+        text=pa.array(out, pa.binary()).cast(pa.string()),
+        n_words=words.counts.astype(np.int64),
+        n_removed=pa.array(removed, pa.int64()),
     )

@@ -48,7 +48,10 @@ def path_of(url: Column) -> Column:
 
 
 def canonical(url: Column) -> Column:
-    """One form for the addresses of a page: no scheme, query, fragment, ``www.`` or ``m.``, nor ``.html`` or ``/`` at the end."""
+    """One form for all addresses of a page.
+
+    It has no scheme, query, fragment, ``www.`` or ``m.``, and no ``.html`` or ``/`` at the end.
+    """
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
     return F.concat(host, F.regexp_replace(path_of(url), r"(\.html?|/+)$", ""))
 
@@ -84,7 +87,8 @@ def listed(pages: DataFrame, key_col: str, unwanted: DataFrame) -> DataFrame:
     bloom = keys.groupBy(_block(F.col("_key"), blocks).alias("_block")).agg(F.bit_or(_bits(F.col("_key"))).alias("_mask"))
     rows = pages.drop("listed").withColumn("_block", _block(F.col(key_col), blocks))
     own = _bits(F.col(key_col))
-    rows = rows.join(bloom, "_block", "left").withColumn("_maybe", F.when(F.col("_mask").bitwiseAND(own) == own, F.col(key_col)))
+    possible = F.col("_mask").bitwiseAND(own) == own
+    rows = rows.join(bloom, "_block", "left").withColumn("_maybe", F.when(possible, F.col(key_col)))
     # A null key joins with nothing, so only possible hits are looked up.
     exact = keys.withColumn("listed", F.lit(True)).hint("shuffle_hash")
     rows = rows.join(exact, rows["_maybe"] == exact["_key"], "left")
@@ -101,7 +105,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: DataFrame, url
     new = ("host", "path", "rule", "verdict", "listed")
     own = [c for c in pages.columns if c not in new]
     url = F.col(url_col)
-    rows = pages.select(F.struct(*own, F.lit(0).alias("_")).alias("_row"), host_of(url).alias("host"), path_of(url).alias("path"), canonical(url).alias("_address"))
+    rows = pages.select(
+        F.struct(*own, F.lit(0).alias("_")).alias("_row"),
+        host_of(url).alias("host"),
+        path_of(url).alias("path"),
+        canonical(url).alias("_address"),
+    )
     rows = listed(rows.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)), "_address", unwanted)
     by_list = F.when(F.col("listed"), "block").otherwise("allow")
     return rows.select(

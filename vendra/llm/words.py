@@ -62,6 +62,12 @@ def _powers(step: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return have
 
 
+def batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """An Arrow batch with the columns as named; texts and ids pass as they are."""
+    arrays = [x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()]
+    return pa.RecordBatch.from_arrays(arrays, list(columns))
+
+
 @dataclass
 class Words:
     """The words of consecutive texts."""
