@@ -43,7 +43,8 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     without = lambda chars: F.translate(text, chars, "")
     n_words = F.size("_words")
     window = lambda k: F.slice("_words", k, F.greatest(n_words - 2, F.lit(0)))
-    hashes = F.transform(F.arrays_zip(window(1).alias("a"), window(2).alias("b"), window(3).alias("c")), lambda w: F.xxhash64(w))
+    three = F.arrays_zip(window(1).alias("a"), window(2).alias("b"), window(3).alias("c"))
+    hashes = F.transform(three, lambda w: F.xxhash64(w))
     filled = F.filter(lines_of(text), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     step = docs.select(
         *own,
@@ -53,7 +54,10 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         filled.alias("_lines"),
     )
     kept = [*own, "word_chars", "n_symbols"]
-    step = step.select(*kept, n_words.cast("bigint").alias("n_words"), (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"), hashes.alias("_windows"))
+    repeats = (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint")
+    step = step.select(
+        *kept, n_words.cast("bigint").alias("n_words"), repeats.alias("n_dup_lines"), hashes.alias("_windows")
+    )
     kept += ["n_words", "n_dup_lines"]
     # Equal windows are neighbours once sorted; most texts have few and skip that.
     twice = F.size(F.array_distinct("_windows")) < F.size("_windows")
@@ -63,8 +67,10 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     before = F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), F.slice("_sorted", 1, size - 1))
     after = F.slice("_sorted", 2, size)
     trio = F.arrays_zip(F.col("_sorted").alias("own"), before.alias("before"), after.alias("after"))
-    same = lambda t: F.coalesce(t["own"]["h"] == t["before"]["h"], F.lit(False)) | F.coalesce(t["own"]["h"] == t["after"]["h"], F.lit(False))
-    step = step.select(*kept, F.when(size > 0, F.sort_array(F.transform(F.filter(trio, same), lambda t: t["own"]["i"]))).alias("_at"))
+    equal = lambda t, other: F.coalesce(t["own"]["h"] == t[other]["h"], F.lit(False))
+    found = F.filter(trio, lambda t: equal(t, "before") | equal(t, "after"))
+    places = F.sort_array(F.transform(found, lambda t: t["own"]["i"]))
+    step = step.select(*kept, F.when(size > 0, places).alias("_at"))
     gaps = F.zip_with("_at", F.slice("_at", 2, F.size("_at")), lambda a, b: F.least(F.lit(3), b - a))
     repeated = F.coalesce(F.aggregate(gaps, F.lit(0), lambda s, x: s + x), F.lit(0)).cast("bigint")
     step = step.select(*kept, repeated.alias("n_repeat_words"))
@@ -98,14 +104,13 @@ def site_lines(
     company = F.when(F.col("line") == first, second).otherwise(first)
     seen = rows.groupBy("host", "line", company.alias("company")).agg(F.count("*").alias("docs"))
     seen = seen.groupBy("host", "line").agg(F.sum("docs").alias("docs"), F.count("company").alias("companies"))
-    often = seen.where((F.col("companies") > most_docs) & (F.col("companies") * 2 > F.col("docs"))).select("host", "line", F.lit(True).alias("often"))
+    often = seen.where((F.col("companies") > most_docs) & (F.col("companies") * 2 > F.col("docs")))
+    often = often.select("host", "line", F.lit(True).alias("often"))
     judged = rows.select("id", "host", "line", "chars").join(often, ["host", "line"], "left")
     found = F.when(F.col("often"), F.col("chars")).otherwise(0)
-    return (
-        judged.groupBy("id")
-        .agg(F.collect_set(F.when(F.col("often"), F.col("line"))).alias("lines"), (F.sum(found) / F.sum("chars")).alias("share"))
-        .where("share > 0")
-    )
+    hashes = F.collect_set(F.when(F.col("often"), F.col("line")))
+    share = F.sum(found) / F.sum("chars")
+    return judged.groupBy("id").agg(hashes.alias("lines"), share.alias("share")).where("share > 0")
 
 
 def line_hash(line: Column) -> Column:
@@ -129,8 +134,9 @@ def judge(
     counted = with_counts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text").drop("text")
     d, s = counted.alias("d"), site_lines(docs, most_docs, id_col, text_col, host_col).select("id", "share").alias("s")
     share = F.coalesce("s.share", F.lit(0.0))
+    good = ~F.col("base_failed") & (share <= most_share)
     return d.join(s, F.col("d.id").eqNullSafe(F.col("s.id")), "left").select(
-        F.col("d.id").alias(id_col), *COUNTS, share.alias("site_share"), (~F.col("base_failed") & (share <= most_share)).alias("kept")
+        F.col("d.id").alias(id_col), *COUNTS, share.alias("site_share"), good.alias("kept")
     )
 
 
@@ -142,12 +148,18 @@ def keep_good(
     text_col: str = "text",
     host_col: str = "source",
 ) -> DataFrame:
-    """The documents that pass all rules, without the boilerplate lines of their host; same columns as ``docs``."""
+    """The documents that pass all rules, without the boilerplate lines of their host; same columns as ``docs``.
+
+    Rows with the same id stay if one of them passes.
+    """
     own = docs.columns
-    good = with_counts(docs.select(F.struct(*own).alias("_row"), F.col(text_col).alias("_text")), "_text").where("not base_failed")
-    good = good.select("_row").alias("d")
+    # The verdicts are aggregated by id, so that Spark can't move the filter, and all counts with it, into the scan.
+    counted = with_counts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
+    good = counted.groupBy("id").agg(F.min("base_failed").alias("failed")).where("not failed").alias("g")
     s = site_lines(docs, most_docs, id_col, text_col, host_col).alias("s")
-    joined = good.join(s, F.col("d._row")[id_col].eqNullSafe(F.col("s.id")), "left").where(f"share is null or share <= {most_share}")
+    good = good.join(s, F.col("g.id").eqNullSafe(F.col("s.id")), "left").where(f"share is null or share <= {most_share}")
+    rows = docs.select(F.struct(*own).alias("_row"), F.col(id_col).alias("_id"))
+    joined = rows.join(good.select("g.id", "lines"), F.col("_id").eqNullSafe(F.col("id")))
     text = F.col("_row")[text_col]
     left = F.array_join(F.filter(lines_of(text), lambda line: ~F.array_contains("lines", line_hash(line))), "\n")
     cleaned = F.when(F.col("lines").isNull(), text).otherwise(left)
