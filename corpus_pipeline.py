@@ -27,9 +27,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least id."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near duplicates: the one with the least id. Documents without an id stay."""
+    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
