@@ -39,9 +39,9 @@ def nearest_sites(
     coordinates are ignored; ``nearest`` is NULL for points without them, and
     for all points when there is no site.
     """
-    located = sites.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        F.struct(F.col(site_id).alias("id"), F.col(lat).cast("double").alias("lat"), F.col(lon).cast("double").alias("lon"), *carry).alias("site")
-    )
+    place = [F.col(c).cast("double").alias(name) for c, name in ((lat, "lat"), (lon, "lon"))]
+    located = sites.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    located = located.select(F.struct(F.col(site_id).alias("id"), *place, *carry).alias("site"))
     few = located.limit(IN_PLAN + 1).collect()
     if len(few) <= IN_PLAN:
         kind = located.schema["site"].dataType
@@ -50,7 +50,8 @@ def nearest_sites(
     cell = F.struct(*(F.floor(F.col(c).cast("double") / CELL_DEGREES).alias(c) for c in (lat, lon)))
     placed = points.withColumn("_cell", F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), cell))
     lists = _lists(placed.where("_cell is not null").select("_cell").distinct(), located, lat, lon)
-    return placed.join(lists, "_cell", "left").withColumn("nearest", _closest(F.col("_sites"), lat, lon, carry)).drop("_cell", "_sites")
+    met = placed.join(lists, "_cell", "left")
+    return met.withColumn("nearest", _closest(F.col("_sites"), lat, lon, carry)).drop("_cell", "_sites")
 
 
 def _literal(row, kind) -> Column:

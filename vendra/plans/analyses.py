@@ -23,9 +23,12 @@ def stock_turnover(units: DataFrame, lines: DataFrame, first: str = "2019-01-01"
     went = F.coalesce(F.to_date("sold_at"), end)
     stays = units.where(F.col("product_id").isNotNull() & F.col("created_at").isNotNull())
     stays = stays.select("product_id", came.alias("came"), F.least(went, end).alias("went")).where("came < went")
-    moves = stays.select("product_id", F.explode(F.array(F.struct(F.col("came").alias("day"), F.lit(1).alias("n")), F.struct(F.col("went").alias("day"), F.lit(-1).alias("n")))).alias("m"))
+    move = lambda day, n: F.struct(F.col(day).alias("day"), F.lit(n).alias("n"))
+    moves = stays.select("product_id", F.explode(F.array(move("came", 1), move("went", -1))).alias("m"))
     rest = F.datediff(F.last_day("m.day"), "m.day") + 1
-    moved = moves.groupBy("product_id", month_start("m.day").alias("month")).agg(F.sum("m.n").alias("change"), F.sum(F.col("m.n") * rest).alias("partial"))
+    moved = moves.groupBy("product_id", month_start("m.day").alias("month")).agg(
+        F.sum("m.n").alias("change"), F.sum(F.col("m.n") * rest).alias("partial")
+    )
     sale = month_start("created_at")
     sold = (
         lines.where(F.col("product_id").isNotNull() & (F.to_date("created_at") >= start) & (F.to_date("created_at") < end))
@@ -35,7 +38,8 @@ def stock_turnover(units: DataFrame, lines: DataFrame, first: str = "2019-01-01"
         .agg(F.count(F.lit(1)).alias("units_sold"))
     )
     products = moved.select("product_id").union(sold.select("product_id")).distinct()
-    months = products.select("product_id", F.explode(F.sequence(start, F.date_sub(end, 1), F.expr("interval 1 month"))).alias("month"))
+    every = F.sequence(start, F.date_sub(end, 1), F.expr("interval 1 month"))
+    months = products.select("product_id", F.explode(every).alias("month"))
     before = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     days = F.dayofmonth(F.last_day("month"))
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
@@ -54,7 +58,8 @@ def session_funnel_ordered(events: DataFrame, sessions: DataFrame) -> DataFrame:
     cart; a NULL ``sequence_number`` follows nothing.
     """
     kind, at = F.col("event_type"), F.col("sequence_number")
-    rows = events.where(F.col("session_id").isNotNull() & kind.isin(*FUNNEL_STAGES)).select("session_id", "event_type", "sequence_number")
+    rows = events.where(F.col("session_id").isNotNull() & kind.isin(*FUNNEL_STAGES))
+    rows = rows.select("session_id", "event_type", "sequence_number")
     whole = Window.partitionBy("session_id")
     viewed = F.min(F.when(kind == "product", at)).over(whole)
     bought = F.max(F.when(kind == "purchase", at)).over(whole)
@@ -62,11 +67,17 @@ def session_funnel_ordered(events: DataFrame, sessions: DataFrame) -> DataFrame:
     reached = (
         rows.select("*", viewed.alias("viewed"), bought.alias("bought"))
         .groupBy("session_id")
-        .agg(F.max(kind == "product").alias("product"), F.max(F.coalesce(cart, F.lit(False))).alias("cart"), F.max(F.coalesce(cart & (at < F.col("bought")), F.lit(False))).alias("purchase"))
+        .agg(
+            F.max(kind == "product").alias("product"),
+            F.max(F.coalesce(cart, F.lit(False))).alias("cart"),
+            F.max(F.coalesce(cart & (at < F.col("bought")), F.lit(False))).alias("purchase"),
+        )
     )
     day = F.to_date("started_at").alias("session_date")
     counts = reached.join(sessions.select("session_id", day, "traffic_source", "browser"), "session_id")
-    counts = counts.groupBy("session_date", "traffic_source", "browser").agg(F.count(F.lit(1)).alias("total_sessions"), *[F.count_if(F.col(s)).alias(f"{s}_count") for s in FUNNEL_STAGES])
+    counts = counts.groupBy("session_date", "traffic_source", "browser").agg(
+        F.count(F.lit(1)).alias("total_sessions"), *[F.count_if(F.col(s)).alias(f"{s}_count") for s in FUNNEL_STAGES]
+    )
     return counts.select(
         "*",
         pct(F.col("cart_count"), F.col("product_count")).alias("view_to_cart_rate"),
@@ -77,7 +88,8 @@ def session_funnel_ordered(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def dim_date_report(calendar: DataFrame, kpis: DataFrame) -> DataFrame:
     """Daily KPIs on every day of the calendar; days without orders have zero counts and sums."""
-    counts, sums = ("total_orders", "unique_customers", "total_returned_items", "total_units_sold"), ("total_revenue", "total_cost", "total_profit")
+    counts = ("total_orders", "unique_customers", "total_returned_items", "total_units_sold")
+    sums = ("total_revenue", "total_cost", "total_profit")
     joined = calendar.join(kpis, calendar["date_day"] == kpis["date"], "left").na.fill(0, [*counts, *sums])
     return joined.select(
         "date_day", "year_month", "year_quarter", "day_name", "is_weekend", "total_orders", "unique_customers", *sums,
@@ -92,15 +104,19 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     """
     held = lines.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
     single = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    a, b = held.select("order_id", F.col("product_id").alias("product_a")), held.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    a, b = (held.select("order_id", F.col("product_id").alias(f"product_{s}")) for s in "ab")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("orders_together"))
     for s in "ab":
-        pairs = pairs.join(single.select(F.col("product_id").alias(f"product_{s}"), F.col("orders").alias(f"orders_{s}")), f"product_{s}")
+        own = single.select(F.col("product_id").alias(f"product_{s}"), F.col("orders").alias(f"orders_{s}"))
+        pairs = pairs.join(own, f"product_{s}")
     total = held.groupBy("order_id").count().agg(F.count(F.lit(1)).alias("n"))
     together, n_a, n_b = (F.col(c).cast("double") for c in ("orders_together", "orders_a", "orders_b"))
     return pairs.join(F.broadcast(total)).select(
         "product_a", "product_b", "orders_together", "orders_a", "orders_b",
-        (together / n_a).alias("confidence_a_to_b"), (together / n_b).alias("confidence_b_to_a"), (together * F.col("n") / (n_a * n_b)).alias("lift"),
+        (together / n_a).alias("confidence_a_to_b"),
+        (together / n_b).alias("confidence_b_to_a"),
+        (together * F.col("n") / (n_a * n_b)).alias("lift"),
     )
 
 

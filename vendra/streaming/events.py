@@ -156,7 +156,8 @@ def funnel_stream(
         new = stored.parquet(f"{state}/batch={batch_id}")
         months = [r.event_month for r in new.select("event_month").distinct().collect()]
         month = F.col("event_month")
-        touched = stored.parquet(f"{state}/batch=*").where(month.isin([m for m in months if m]) | (month.isNull() & F.lit(None in months)))
+        in_batch = month.isin([m for m in months if m]) | (month.isNull() & F.lit(None in months))
+        touched = stored.parquet(f"{state}/batch=*").where(in_batch)
         (
             _funnel_from_partials(touched)
             .withColumn("event_month", month_start("event_creation_date"))
