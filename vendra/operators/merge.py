@@ -84,8 +84,9 @@ def upsert(
     """Insert new keys and overwrite ``update_fields`` of existing ones.
 
     ``update_fields`` defaults to every non-key column of ``rows``. An incoming
-    NULL overwrites the stored value. Every target row of a matched key is
-    updated. Rows with a NULL key never match, so they are inserted. ``rows``
+    NULL overwrites the stored value. Where the target repeats a key, the
+    incoming row replaces all its rows if every column is updated; otherwise
+    each keeps its own other columns. Rows with a NULL key never match, so they are inserted. ``rows``
     must hold at most one row per key (see :func:`latest_per_key`).
     """
     keys = list(keys)
