@@ -25,7 +25,13 @@ from vendra.sources.store import TableStore, new_run_dir
 from vendra.sources.tables import SourceTables
 
 
-def warehouse(spark: SparkSession, root: str, **kwargs) -> Warehouse:
+def warehouse(spark: SparkSession, root: str, store: TableStore | None = None, **kwargs) -> Warehouse:
+    """All models over the tables in ``root``, with the user and product histories kept in ``store`` if given.
+
+    Without a store, one snapshot of the current tables stands in for the histories.
+    """
+    if store is not None:
+        kwargs |= {"user_history": store.read("snap_users"), "product_history": store.read("snap_products")}
     return Warehouse(SourceTables(spark, root), **kwargs)
 
 
@@ -200,9 +206,63 @@ def orders_as_of(spark: SparkSession, root: str, as_of: str = "2025-07-01 00:00:
     return reports.orders_as_of(src.orders, src.order_updates, as_of)
 
 
+# ---------------------------------------------------------------- models on the histories in a store
+
+
+def dim_users(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return warehouse(spark, root, store).dim_users
+
+
+def dim_products(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return warehouse(spark, root, store).dim_products
+
+
+def fact_sales(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return warehouse(spark, root, store).fact_sales
+
+
+def product_performance(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return warehouse(spark, root, store).product_performance
+
+
+def top_brands(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return warehouse(spark, root, store).top_brands()
+
+
+def brand_return_rates(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return reports.brand_return_rates(fact_sales(spark, root, store))
+
+
+def category_monthly_sales(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return reports.category_monthly_sales(fact_sales(spark, root, store))
+
+
+def customer_revenue_summary(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    w = warehouse(spark, root, store)
+    return reports.customer_revenue_summary(w.dim_users, w.fact_orders)
+
+
+def order_detail_report(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return warehouse(spark, root, store).order_detail_report()
+
+
+def product_price_history(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return reports.product_price_history(warehouse(spark, root, store).product_history)
+
+
+def point_in_time_sales(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    w = warehouse(spark, root, store)
+    return reports.point_in_time_sales(w.stg_order_items, w.user_history)
+
+
 # ---------------------------------------------------------------- checks
 
 
+def check_one_current_record(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    w = warehouse(spark, root, store)
+    return checks.check_one_current_record(w.dim_users, w.dim_products)
+
+
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_unique_keys(warehouse(spark, root).staged())
 
@@ -234,9 +294,11 @@ def check_negative_prices(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_negative_prices(w.stg_order_items, w.stg_products)
 
 
-def check_revenue_consistency(spark: SparkSession, root: str, tol: float = 0.01) -> DataFrame:
+def check_revenue_consistency(
+    spark: SparkSession, root: str, store: TableStore | None = None, tol: float = 0.01
+) -> DataFrame:
     """Guards against joins that multiply lines: reads the sales fact as it is built."""
-    return warehouse(spark, root).check_revenue_consistency(tol)
+    return warehouse(spark, root, store).check_revenue_consistency(tol)
 
 
 def check_status_transitions(spark: SparkSession, root: str) -> DataFrame:
