@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendra.llm.frequent import most_frequent
 from vendra.llm.graph import kept
 from vendra.llm.words import Words, batch, blocks, mix
 
@@ -179,7 +180,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
 
     words = training.mapInArrow(counted, "word bigint, ending bigint, n bigint").groupBy("word")
     words = kept(words.agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
-    top = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    top = most_frequent(words, "n", KNOWN_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
     by_ending = words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     n_all, n_words = int(by_ending.n.sum()), int(by_ending.words.sum())
 

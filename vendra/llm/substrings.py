@@ -80,8 +80,10 @@ def _flags(found: pa.Array, words, at: np.ndarray, hashes: np.ndarray) -> np.nda
 
 def _repeated(rows: DataFrame) -> DataFrame:
     """Per id, those of its hashes that occur twice or more in all rows."""
-    often = rows.groupBy("hash").count().where("count > 1").select("hash")
-    return rows.join(often, "hash").groupBy("id").agg(F.collect_set("hash").alias("found"))
+    # Joined by a key of their own, the counts are shuffled once more. Only then can Spark split the rows of a hot hash.
+    key = F.bitwise_not("hash").alias("key")
+    often = rows.groupBy("hash").count().where("count > 1").select(key)
+    return rows.select("*", key).join(often, "key").groupBy("id").agg(F.collect_set("hash").alias("found"))
 
 
 def remove_repeats(
