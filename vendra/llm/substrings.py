@@ -83,7 +83,8 @@ def _repeated(rows: DataFrame) -> DataFrame:
     # Joined by a key of their own, the counts are shuffled once more. Only then can Spark split the rows of a hot hash.
     key = F.bitwise_not("hash").alias("key")
     often = rows.groupBy("hash").count().where("count > 1").select(key)
-    return rows.select("*", key).join(often, "key").groupBy("id").agg(F.collect_set("hash").alias("found"))
+    found = F.collect_set(F.bitwise_not("key")).alias("found")
+    return rows.select("id", key).join(often, "key").groupBy("id").agg(found)
 
 
 def remove_repeats(
