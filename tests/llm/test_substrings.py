@@ -40,6 +40,16 @@ def test_equals_counting_every_window(spark, length):
     assert sorted(got, key=str) == by_all_windows(rows, length)
 
 
+def test_quotes_from_a_copied_text_go_whole(spark):
+    rng = random.Random(7)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    copied = words(900)
+    quotes = [words(30) + copied[k : k + 50] + words(30) for k in range(40, 840, 40)]
+    rows = [(i, " ".join(w)) for i, w in enumerate([copied, copied, *quotes])]
+    got = [tuple(r) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 35).collect()]
+    assert sorted(got, key=str) == by_all_windows(rows, 35)
+
+
 def test_empty_table_and_clashing_columns(spark):
     df = spark.createDataFrame([("a", "p q r", 1), ("b", "q r s", 2)], "hash string, found string, id int")
     got = {tuple(r) for r in remove_repeats(df, 2, "hash", "found").collect()}

@@ -12,8 +12,11 @@ always share such an anchor at the same offset.
 2. Texts with repeated anchors extend them to the full windows that contain one,
    which are hashed and counted in turn. First come those that a hash of the
    window itself picks, one in eight: the same ones in every text.
-3. Repeated windows among them cover most of what repeats. Then all other
-   windows are counted that hold a word not covered yet.
+3. Repeated windows among them cover most of what repeats. A text then asks for
+   the other windows that hold a word not covered yet, by the repeated anchors
+   in them and their distance to each. Every text that has such an anchor sends
+   the window there, also if its own words are all covered, and these are
+   counted.
 4. Words covered by a window that occurs twice or more are removed.
 
 Counts, not pairs, travel between texts: a passage that a third of all texts
@@ -78,6 +81,31 @@ def _flags(found: pa.Array, words, at: np.ndarray, hashes: np.ndarray) -> np.nda
     return hit
 
 
+def _asking(wanted: np.ndarray, words, at: np.ndarray, period: int) -> np.ndarray:
+    """For each anchor, a bit k for a wanted window that begins k words before it."""
+    places, bits = words.places[at], np.zeros(len(at), np.int64)
+    for k in range(period):
+        bits |= (wanted[np.maximum(at - k, 0)] & (places >= k)).astype(np.int64) << k
+    return bits
+
+
+def _asked(asks: pa.Array, words, at: np.ndarray, hashes: np.ndarray, length: int, period: int) -> np.ndarray:
+    """Starts of the windows asked for; ``asks`` holds pairs of an anchor's hash and its bits for each text."""
+    bits = np.zeros(len(at), np.int64)
+    ends = np.cumsum(words.counts)
+    for row in np.flatnonzero(asks.is_valid().to_numpy(zero_copy_only=False)[words.first : words.first + len(ends)]).tolist():
+        pairs = asks[words.first + row].values.to_numpy(zero_copy_only=False).reshape(-1, 2)
+        pairs = pairs[np.argsort(pairs[:, 0])]
+        lo, hi = np.searchsorted(at, [ends[row] - words.counts[row], ends[row]])
+        own = hashes[lo:hi].view(np.int64)
+        found = np.minimum(np.searchsorted(pairs[:, 0], own), len(pairs) - 1)
+        bits[lo:hi] = np.where(pairs[found, 0] == own, pairs[found, 1], 0)
+    places, wanted = words.places[at], np.zeros(len(words.hashes), bool)
+    for k in range(period):
+        wanted[at[(bits >> k & 1 > 0) & (places >= k)] - k] = True
+    return np.flatnonzero(wanted & (words.left >= length))
+
+
 def _repeated(rows: DataFrame) -> DataFrame:
     """Per id, those of its hashes that occur twice or more in all rows."""
     # Joined by a key of their own, the counts are shuffled once more. Only then can Spark split the rows of a hot hash.
@@ -87,6 +115,15 @@ def _repeated(rows: DataFrame) -> DataFrame:
     return rows.select("id", key).join(often, "key").groupBy("id").agg(found)
 
 
+def _asks_by_text(repeated: DataFrame, asks: DataFrame) -> DataFrame:
+    """Per id, pairs of hash and bits for those of its repeated anchors that any text asks about."""
+    key = F.bitwise_not("hash").alias("key")
+    bits = asks.groupBy("hash").agg(F.bit_or("bits").alias("bits")).select(key, "bits")
+    rows = repeated.select("id", F.explode("found").alias("hash")).select("id", key)
+    pairs = F.collect_list(F.array(F.bitwise_not("key"), "bits"))
+    return rows.join(bits, "key").groupBy("id").agg(F.flatten(pairs).alias("found"))
+
+
 def remove_repeats(
     docs: DataFrame,
     length: int = 50,
@@ -113,26 +150,38 @@ def remove_repeats(
                 at, hashes = _anchors(w, period, size)
                 yield _hash_rows(b["id"], w.texts[at] + w.first, hashes)
 
-    def extended(first: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                for w in blocks(b["text"]):
-                    at, hashes = _anchors(w, period, size)
-                    at = at[_flags(b["anchors"], w, at, hashes)]
-                    if not len(at):
-                        continue
-                    near = covered(len(w.hashes), np.maximum(at - period + 1, 0), period) & (w.left >= length)
-                    full = windows(w, length)
-                    picked = full % np.uint64(PICKED) == 0
-                    if not first:
-                        known = np.flatnonzero(near & picked)
-                        known = known[_flags(b["picked"], w, known, full[known])]
-                        bare = np.flatnonzero(~covered(len(near), known, length))
-                        near &= covered(len(near), np.maximum(bare - length + 1, 0), length) & ~picked
-                    at = np.flatnonzero(near & picked if first else near)
-                    yield _hash_rows(b["id"], w.texts[at] + w.first, full[at])
-
-        return run
+    def extended(b: pa.RecordBatch, w) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Repeated anchors and their hashes, which words begin a window with one, and the hashes of all windows."""
+        at, hashes = _anchors(w, period, size)
+        known = _flags(b["anchors"], w, at, hashes)
+        at, hashes = at[known], hashes[known]
+        near = covered(len(w.hashes), np.maximum(at - period + 1, 0), period) & (w.left >= length)
+        return at, hashes, near, windows(w, length)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for w in blocks(b["text"]):
+                _, _, near, full = extended(b, w)
+                at = np.flatnonzero(near & (full % np.uint64(PICKED) == 0))
+                yield _hash_rows(b["id"], w.texts[at] + w.first, full[at])
+
+    def asking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for w in blocks(b["text"]):
+                at, hashes, near, full = extended(b, w)
+                picked = full % np.uint64(PICKED) == 0
+                known = np.flatnonzero(near & picked)
+                known = known[_flags(b["picked"], w, known, full[known])]
+                bare = np.flatnonzero(~covered(len(near), known, length))
+                near &= covered(len(near), np.maximum(bare - length + 1, 0), length) & ~picked
+                bits = _asking(near, w, at, period)
+                yield batch(hash=hashes[bits != 0].view(np.int64), bits=bits[bits != 0])
+
+    def answering(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for w in blocks(b["text"]):
+                at = _asked(b["asks"], w, *_anchors(w, period, size), length, period)
+                yield _hash_rows(b["id"], w.texts[at] + w.first, windows(w, length)[at])
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -144,9 +193,11 @@ def remove_repeats(
 
     # All joins read the texts dealt by id; Spark writes that exchange once.
     hashed = f"id {kind}, hash bigint"
-    anchored = _with(texts, _repeated(texts.mapInArrow(anchors, hashed)), "anchors")
-    picked = _repeated(anchored.mapInArrow(extended(True), hashed))
-    others = _repeated(_with(anchored, picked, "picked").mapInArrow(extended(False), hashed))
+    repeated = _repeated(texts.mapInArrow(anchors, hashed))
+    anchored = _with(texts, repeated, "anchors")
+    picked = _repeated(anchored.mapInArrow(first, hashed))
+    asks = _with(anchored, picked, "picked").mapInArrow(asking, "hash bigint, bits bigint")
+    others = _repeated(_with(texts, _asks_by_text(repeated, asks), "asks").mapInArrow(answering, hashed))
     return (
         _with(_with(texts, picked, "picked"), others, "others")
         .mapInArrow(cleaned, f"id {kind}, text string, n_words bigint, n_removed bigint")
