@@ -57,6 +57,22 @@ def test_boilerplate_is_rejected_and_copies_are_kept(spark):
     assert texts[100] == rows[90][1] and texts[201] == "\n".join(footer)
 
 
+def test_pages_with_many_shared_lines_and_repeated_ones(spark):
+    rng = random.Random(6)
+    line = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(20))
+    shared, own = [line() for _ in range(10)], [[line() for _ in range(3)] for _ in range(60)]
+    rows = [(i, "\n".join([*shared, *x, shared[0]]), "many") for i, x in enumerate(own)]
+    rows += [(100 + i, "\n".join([shared[0], *x, shared[0]]), "twice") for i, x in enumerate(own)]
+    # Fewer different texts than the limit, though more documents.
+    rows += [(200 + i, "\n".join([*shared, *own[i % 15]]), "copies") for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (round(r.site_share, 6), r.kept) for r in judge(df, most_docs=20).collect()}
+    assert got == {i: {0: (round(11 / 14, 6), False), 1: (0.4, True), 2: (0, True)}[i // 100] for i, _, _ in rows}
+    assert {r.doc_id: r.text for r in keep_good(df, most_docs=20).collect()} == {
+        i: "\n".join(own[i - 100]) if i < 200 else t for i, t, _ in rows if i >= 100
+    }
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b", "s")] * 2 + [(None, "a", None)], "doc_id long, text string, source string")
     assert sorted((r.doc_id or 0, r.n_words, r.kept) for r in judge(df).collect()) == [(0, 1, False), (1, 2, False), (1, 2, False)]

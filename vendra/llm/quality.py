@@ -7,9 +7,8 @@ too many documents of a host hold are its boilerplate, and a document that
 consists mostly of them is rejected.
 
 Copies of one document would make all its lines look like boilerplate. So a
-line counts once for each different company that it keeps: the least other line
-hash of its document. A line of true boilerplate has about as many companions as
-documents; one of a text that was copied has few.
+line counts once for each different text that holds it, however often the text
+was copied and however often the line stands in it.
 
 Everything is a DataFrame expression. Only hashes of lines are shuffled; counts
 are aggregated before the shuffle, so that a host with a third of all documents
@@ -90,21 +89,19 @@ def site_lines(
 ) -> DataFrame:
     """The boilerplate of each document: lines that more than ``most_docs`` documents of its host hold.
 
-    Lines are compared without case, digits' values and blanks at the ends; a
-    null host is one more host. Returns ``id``, ``lines`` (hashes, see
-    ``line_hash``) and ``share`` (their part of the document's characters), for
-    documents that have any. Rows with the same id are judged together.
+    Documents with the same text count once. Lines are compared without case,
+    digits' values and blanks at the ends; a null host is one more host. Returns
+    ``id``, ``lines`` (hashes, see ``line_hash``) and ``share`` (their part of the
+    document's characters), for documents that have any. Rows with the same id are
+    judged together.
     """
     lines = F.filter(lines_of(F.col(text_col)), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     sized = F.transform(lines, lambda line: F.struct(line_hash(line).alias("line"), F.char_length(line).alias("chars")))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(host_col).alias("host"), sized.alias("sized"))
-    rows = rows.select("id", "host", "sized", F.slice(F.array_sort(F.array_distinct("sized.line")), 1, 2).alias("least"))
-    rows = rows.select("id", "host", "least", F.explode("sized").alias("s")).select("id", "host", "least", "s.line", "s.chars")
-    first, second = F.get("least", F.lit(0)), F.get("least", F.lit(1))
-    company = F.when(F.col("line") == first, second).otherwise(first)
-    seen = rows.groupBy("host", "line", company.alias("company")).agg(F.count("*").alias("docs"))
-    seen = seen.groupBy("host", "line").agg(F.sum("docs").alias("docs"), F.count("company").alias("companies"))
-    often = seen.where((F.col("companies") > most_docs) & (F.col("companies") * 2 > F.col("docs")))
+    host, whole = F.xxhash64(host_col).alias("host"), F.xxhash64(text_col).alias("whole")
+    rows = docs.select(F.col(id_col).alias("id"), host, whole, F.explode(sized).alias("s"))
+    rows = rows.select("id", "host", "whole", "s.line", "s.chars")
+    seen = rows.select("host", "line", "whole").distinct()
+    often = seen.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > most_docs)
     often = often.select("host", "line", F.lit(True).alias("often"))
     judged = rows.select("id", "host", "line", "chars").join(often, ["host", "line"], "left")
     found = F.when(F.col("often"), F.col("chars")).otherwise(0)
