@@ -56,8 +56,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Where every document goes in training sequences of 2,048 words."""
-    return pack(_table(spark, root, "documents"))
+    """Where every document goes in training sequences of 2,048 words, near copies apart."""
+    return pack(_table(spark, root, "documents"), clusters=near_duplicate_groups(spark, root))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
