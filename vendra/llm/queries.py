@@ -11,6 +11,7 @@ from vendra.llm.leaks import find_leaks
 from vendra.llm.lines import drop_shared_lines
 from vendra.llm.packing import pack
 from vendra.llm.personal_data import personal_data
+from vendra.llm.resampling import resample
 from vendra.llm.sharding import assign_shards
 from vendra.llm.substrings import remove_repeats
 from vendra.llm.urls import Rule, judge_urls
@@ -86,3 +87,9 @@ def shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without lines that ten documents hold, as a digest."""
     left = drop_shared_lines(_table(spark, root, "documents").select("doc_id", "text"), min_docs=10)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A draw of 5 % of the documents, those that read like the benchmark's texts more likely."""
+    drawn = resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=5, min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
