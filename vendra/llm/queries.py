@@ -9,6 +9,7 @@ from vendra.llm import language_model, quality
 from vendra.llm.jaccard import near_duplicates
 from vendra.llm.leaks import find_leaks
 from vendra.llm.lines import drop_shared_lines
+from vendra.llm.manifest import leaf_digest, lower_ascii, manifest
 from vendra.llm.packing import pack
 from vendra.llm.personal_data import personal_data
 from vendra.llm.resampling import resample
@@ -93,3 +94,16 @@ def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
     """A draw of 5 % of the documents, those that read like the benchmark's texts more likely."""
     drawn = resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=5, min_words=20, seed=42)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's digest and proof, and whether the manifest notices that a fifth of the texts lost their capitals."""
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    docs = _table(spark, root, "documents")
+    altered = leaf_digest([lower_ascii(F.col(c)) if c == "text" else F.col(c) for c in columns])
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, altered)
+    siblings = F.array_join(F.transform("proof", lambda p: F.concat(p["before"], p["after"])), "")
+    return manifest(docs, columns, changed=changed).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"), (F.col("version_root") == F.col("root")).alias("verified"),
+    )
