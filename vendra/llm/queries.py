@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendra.llm import language_model, quality
+from vendra.llm.embeddings import near_vectors
 from vendra.llm.jaccard import near_duplicates
 from vendra.llm.leaks import find_leaks
 from vendra.llm.lines import drop_shared_lines
@@ -107,3 +108,8 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         F.col("version_root").alias("folded_root"), (F.col("version_root") == F.col("root")).alias("verified"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's group of vectors with its label and a cosine of 0.98 or more."""
+    return near_vectors(_table(spark, root, "embeddings"), cosine=0.98)

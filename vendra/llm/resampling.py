@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendra.llm.graph import kept
 from vendra.llm.order import numbered
 from vendra.llm.words import batch
 
@@ -104,6 +105,6 @@ def resample(
     part = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2**32
     rows = rows.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(part))))
 
-    placed = numbered(rows.withColumn("drawn", F.col("n_words") >= min_words), "drawn", [F.desc("score"), F.asc("id")])
+    placed = numbered(kept(rows.withColumn("drawn", F.col("n_words") >= min_words)), "drawn", [F.desc("score"), F.asc("id")])
     rank = F.when(F.col("drawn") & (F.col("pos") < F.floor(F.col("size") * percent / 100)), F.col("pos") + 1)
     return placed.select(F.col("id").alias(id_col), "n_words", "n_features", "weight", "score", rank.alias("rank"))
