@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,24 +150,25 @@ class TableStore:
         schema = df.schema if previous is None else _schema(previous.schema)
         return self._commit(name, previous, schema, parts)
 
-    def replace_partitions(self, name: str, df: DataFrame, tag_col: str, tags: list[str]) -> Version:
+    def replace_partitions(self, name: str, df: DataFrame, tag_col: str, tags: Sequence) -> Version:
         """Replace the rows of the partitions ``tags`` of ``tag_col`` in one write.
 
-        ``df`` holds the new rows of exactly those partitions (every listed
-        partition must have a row). It is shuffled by ``tag_col`` and written
-        once, one file per partition; each partition folder becomes the part
-        for its tag, and the parts of all other tags are kept. ``tag_col`` is
-        not stored.
+        ``df`` holds the new rows of those partitions and no others; one without
+        rows is dropped. Small partitions are written as one file, and large ones
+        are split over several tasks. Each partition folder becomes the part for
+        its tag, and the parts of all other tags are kept. ``tag_col`` is not
+        stored.
         """
         previous = self.current(name)
-        data = self._write_data(name, df.repartition(tag_col), [tag_col])
+        data = self._write_data(name, df.withColumn(tag_col, F.col(tag_col).cast("string")).hint("rebalance", tag_col), [tag_col])
         wanted = {str(t) for t in tags}
+        written = self.spark.read.schema(f"`{tag_col}` string").parquet(data).distinct().collect()
         parts = [] if previous is None else [p for p in previous.parts if p.get("tag") not in wanted]
-        parts += [{"path": f"{data}/{tag_col}={t}", "tag": str(t)} for t in sorted(wanted)]
+        parts += [{"path": f"{data}/{tag_col}={t}", "tag": t} for t in sorted(r[0] for r in written)]
         schema = df.drop(tag_col).schema if previous is None else _schema(previous.schema)
         return self._commit(name, previous, schema, parts)
 
-    def rows_of_tags(self, name: str, tags: list[str]) -> DataFrame:
+    def rows_of_tags(self, name: str, tags: Sequence) -> DataFrame:
         """Rows currently held under any of ``tags``."""
         v = self.current(name)
         schema = _schema(v.schema)
