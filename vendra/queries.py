@@ -17,7 +17,7 @@ from vendra.operators.merge import cascade_status, latest_per_key, upsert
 from vendra.operators.quality import null_profile as _null_profile
 from vendra.operators.quality import row_counts
 from vendra.operators.sampling import sample_keys, select_rows, weighted_assign
-from vendra.plans import analyses, checks, intermediate, jobs, reports
+from vendra.plans import analyses, attribution, checks, intermediate, jobs, reports
 from vendra.plans.warehouse import Warehouse
 from vendra.sources import raw
 from vendra.sources.schemas import LOAD_TABLES
@@ -137,6 +137,11 @@ def traffic_source_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.traffic_source_revenue(w.fact_orders, w.stg_users)
 
 
+def channel_attribution(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    w = warehouse(spark, root)
+    return attribution.channel_attribution(w.fact_orders, reports.session_summary(w.stg_events), days)
+
+
 def approx_delivery_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_delivery_hours_quantiles(warehouse(spark, root).fact_orders)
 
