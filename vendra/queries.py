@@ -17,7 +17,7 @@ from vendra.operators.merge import cascade_status, latest_per_key, upsert
 from vendra.operators.quality import null_profile as _null_profile
 from vendra.operators.quality import row_counts
 from vendra.operators.sampling import sample_keys, select_rows, weighted_assign
-from vendra.plans import analyses, attribution, checks, intermediate, jobs, reports
+from vendra.plans import analyses, attribution, checks, intermediate, jobs, reports, repurchase
 from vendra.plans.warehouse import Warehouse
 from vendra.sources import raw
 from vendra.sources.schemas import LOAD_TABLES
@@ -132,6 +132,11 @@ def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeat_purchase_gaps(warehouse(spark, root).fact_orders)
 
 
+def repeat_purchase_score(spark: SparkSession, root: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
+    src = SourceTables(spark, root)
+    return repurchase.repeat_purchase_score(src.orders, src.events, cutoff)
+
+
 def traffic_source_revenue(spark: SparkSession, root: str) -> DataFrame:
     w = warehouse(spark, root)
     return reports.traffic_source_revenue(w.fact_orders, w.stg_users)
