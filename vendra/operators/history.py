@@ -52,6 +52,7 @@ def _snapshot(
     strategy: str,
     updated_at: str,
     check_cols: Sequence[str],
+    changes_only: bool = False,
 ) -> DataFrame:
     src_cols = source.columns
     source = source.where(F.col(key).isNotNull())
@@ -107,11 +108,12 @@ def _snapshot(
         F.when(in_h & ~in_s, F.array(old_version(run_ts)))
         .when(~in_h & in_s, F.array(new_version))
         .when(changed, F.array(old_version(close_at), new_version))
-        .otherwise(F.array(old_version(F.lit(None))))
     )
+    if not changes_only:
+        versions = versions.otherwise(F.array(old_version(F.lit(None))))
     out_cols = [*src_cols, *META_COLUMNS]
     moved = j.select(F.explode(versions).alias("v")).select(*[F.col(f"v.{c}").alias(c) for c in out_cols])
-    return closed.select(*out_cols).unionByName(moved)
+    return moved if changes_only else closed.select(*out_cols).unionByName(moved)
 
 
 def scd2_timestamp(
@@ -120,6 +122,7 @@ def scd2_timestamp(
     key: str,
     run_ts: Column,
     updated_at: str = "updated_at",
+    changes_only: bool = False,
 ) -> DataFrame:
     """One snapshot run that opens a version when ``updated_at`` advances.
 
@@ -128,8 +131,10 @@ def scd2_timestamp(
     and a new one opened; edits that keep ``updated_at`` are ignored; an open
     version whose key left the source is closed at ``run_ts``. The source is
     reduced to the row with the greatest ``updated_at`` per non-NULL key.
+    ``changes_only`` returns just the versions that the run opens or closes, for
+    :func:`apply_versions`.
     """
-    return _snapshot(history, source, key, run_ts, "timestamp", updated_at, ())
+    return _snapshot(history, source, key, run_ts, "timestamp", updated_at, (), changes_only)
 
 
 def scd2_check(
@@ -139,6 +144,7 @@ def scd2_check(
     check_cols: Sequence[str],
     run_ts: Column,
     updated_at: str = "updated_at",
+    changes_only: bool = False,
 ) -> DataFrame:
     """One snapshot run that opens a version when any checked column changes.
 
@@ -146,7 +152,16 @@ def scd2_check(
     ``run_ts``; ``scd_updated_at`` is the run time; an open version whose key
     left the source is closed at ``run_ts``.
     """
-    return _snapshot(history, source, key, run_ts, "check", updated_at, check_cols)
+    return _snapshot(history, source, key, run_ts, "check", updated_at, check_cols, changes_only)
+
+
+def apply_versions(history: DataFrame | None, changes: DataFrame, key: str) -> DataFrame:
+    """The history after a run, from the versions that the run opened or closed: they replace the open ones of their keys."""
+    if history is None:
+        return changes
+    moved = changes.select(F.col(key).alias("_moved")).distinct()
+    open_moved = (F.col(key) == F.col("_moved")) & F.col("valid_to").isNull()
+    return history.join(moved, open_moved, "left_anti").unionByName(changes)
 
 
 def keys_with_several_open(history: DataFrame, key: str) -> DataFrame:

@@ -33,21 +33,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     )
 
 
-def incremental_merge(
+def incremental_delta(
     target: DataFrame | None,
     source: DataFrame,
-    key: str,
     watermark: str,
     ignore: Sequence[str] = ("loaded_at",),
     delta_of: Callable[[Column], DataFrame] | None = None,
 ) -> DataFrame:
-    """Merge the source rows newer than the target's high-water mark, replacing by key.
+    """The source rows newer than the target's high-water mark.
 
     The high-water mark M is the greatest ``watermark`` in the target. The
     delta holds source rows with ``watermark > M`` (strictly; NULL, tied and
-    older stamps are skipped). The result is the target rows whose key is not
-    in the delta plus the delta. A missing or empty target (NULL M) is a first
-    run: every source row is taken. Delta rows equal in every column except
+    older stamps are skipped). A missing or empty target (NULL M) is a first
+    run: every source row is taken. Rows equal in every column except
     ``ignore`` are kept once. ``delta_of(M)``, when given, builds the delta
     directly (it must return exactly the source rows newer than M, or all of
     them when M is NULL), so only changed keys are computed.
@@ -57,9 +55,22 @@ def incremental_merge(
         return source.dropDuplicates(dedupe_cols)
     hwm = target.agg(F.max(watermark)).scalar()
     newer = delta_of(hwm) if delta_of is not None else source.where(hwm.isNull() | (F.col(watermark) > hwm))
-    delta = newer.select(*source.columns).dropDuplicates(dedupe_cols)
-    kept = target.join(delta.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(delta)
+    return newer.select(*source.columns).dropDuplicates(dedupe_cols)
+
+
+def incremental_merge(
+    target: DataFrame | None,
+    source: DataFrame,
+    key: str,
+    watermark: str,
+    ignore: Sequence[str] = ("loaded_at",),
+    delta_of: Callable[[Column], DataFrame] | None = None,
+) -> DataFrame:
+    """The target with the rows of :func:`incremental_delta` in place of all rows that have their keys."""
+    delta = incremental_delta(target, source, watermark, ignore, delta_of)
+    if target is None:
+        return delta
+    return target.join(delta.select(key).distinct(), key, "left_anti").unionByName(delta)
 
 
 def incremental_append(target: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

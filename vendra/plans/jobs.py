@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendra.functions.columns import to_ts
-from vendra.operators.history import assert_one_open, scd2_check, scd2_timestamp
-from vendra.operators.merge import incremental_append, incremental_merge
+from vendra.operators.buckets import change_keys, replace_by_key
+from vendra.operators.history import apply_versions, assert_one_open, scd2_check, scd2_timestamp
+from vendra.operators.merge import incremental_append, incremental_delta
 from vendra.plans import analyses, intermediate, marts, staging
 from vendra.plans.warehouse import PRODUCT_CHECK_COLUMNS, Warehouse
 from vendra.sources.store import TableStore
@@ -31,27 +32,27 @@ class SnapshotRun:
     products: DataFrame
 
 
-def snapshot_users(store: TableStore, users: DataFrame, run_ts: str, table: str = "snap_users") -> DataFrame:
-    """Run the user snapshot (new version when ``updated_at`` advances) and publish it.
+def _snapshot(store: TableStore, table: str, changes_of: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Add the versions that a run opens or closes to the stored history; only their keys' buckets are written.
 
     Fails, and publishes nothing, when the result would hold two open versions of one id.
     """
     history = store.read_or_none(table)
     if history is not None and history.isEmpty():
         history = None
-    out = scd2_timestamp(history, users, "id", to_ts(run_ts))
-    store.overwrite(table, out, check=lambda written: assert_one_open(written, "id"))
+    check = lambda written: assert_one_open(written, "id")
+    change_keys(store, table, "id", changes_of(history), lambda old, new: apply_versions(old, new, "id"), check=check)
     return store.read(table)
 
 
+def snapshot_users(store: TableStore, users: DataFrame, run_ts: str, table: str = "snap_users") -> DataFrame:
+    """Run the user snapshot (new version when ``updated_at`` advances) and publish it."""
+    return _snapshot(store, table, lambda h: scd2_timestamp(h, users, "id", to_ts(run_ts), changes_only=True))
+
+
 def snapshot_products(store: TableStore, products: DataFrame, run_ts: str, table: str = "snap_products") -> DataFrame:
     """Run the product snapshot (new version when a checked column changes) and publish it."""
-    history = store.read_or_none(table)
-    if history is not None and history.isEmpty():
-        history = None
-    out = scd2_check(history, products, "id", PRODUCT_CHECK_COLUMNS, to_ts(run_ts))
-    store.overwrite(table, out, check=lambda written: assert_one_open(written, "id"))
-    return store.read(table)
+    return _snapshot(store, table, lambda h: scd2_check(h, products, "id", PRODUCT_CHECK_COLUMNS, to_ts(run_ts), changes_only=True))
 
 
 def run_snapshots(store: TableStore, runs: Sequence[SnapshotRun]) -> tuple[DataFrame, DataFrame]:
@@ -79,12 +80,11 @@ def merge_fact(
     watermark: str,
     delta_of: Callable[[Column], DataFrame] | None = None,
 ) -> DataFrame:
-    """Merge ``source`` into the stored fact by the high-water-mark rule and publish it."""
+    """Merge ``source`` into the stored fact by the high-water-mark rule; only the changed keys' buckets are written."""
     target = store.read_or_none(table)
     if target is not None and target.isEmpty():
         target = None
-    merged = incremental_merge(target, source, key, watermark, delta_of=delta_of)
-    store.overwrite(table, merged)
+    change_keys(store, table, key, incremental_delta(target, source, watermark, delta_of=delta_of), replace_by_key(key))
     return store.read(table)
 
 
@@ -124,8 +124,7 @@ def apply_order_changes(store: TableStore, orders: DataFrame, enriched: DataFram
     ids = changed.select("order_id")
     fact = marts.fact_orders(staging.stg_orders(changed), enriched.join(ids.distinct(), "order_id", "left_semi"))
     for name, rows in (("fact_orders", fact), ("shop_orders", changed)):
-        old = store.read_or_none(name)
-        store.overwrite(name, rows if old is None else old.join(ids, "order_id", "left_anti").unionByName(rows))
+        change_keys(store, name, "order_id", rows, replace_by_key("order_id"))
     return store.read("fact_orders")
 
 

@@ -150,20 +150,24 @@ class TableStore:
         schema = df.schema if previous is None else _schema(previous.schema)
         return self._commit(name, previous, schema, parts)
 
-    def replace_partitions(self, name: str, df: DataFrame, tag_col: str, tags: Sequence) -> Version:
-        """Replace the rows of the partitions ``tags`` of ``tag_col`` in one write.
+    def replace_partitions(
+        self, name: str, df: DataFrame, tag_col: str, tags: Sequence | None, check: Callable[[DataFrame], None] | None = None
+    ) -> Version:
+        """Replace the rows of the partitions ``tags`` of ``tag_col``, or the whole table (None), in one write.
 
         ``df`` holds the new rows of those partitions and no others; one without
-        rows is dropped. Small partitions are written as one file, and large ones
+        rows is dropped. ``check`` may reject the rows once they are written. Small partitions are written as one file, and large ones
         are split over several tasks. Each partition folder becomes the part for
         its tag, and the parts of all other tags are kept. ``tag_col`` is not
         stored.
         """
         previous = self.current(name)
         data = self._write_data(name, df.withColumn(tag_col, F.col(tag_col).cast("string")).hint("rebalance", tag_col), [tag_col])
-        wanted = {str(t) for t in tags}
+        if check is not None:
+            check(self.spark.read.schema(df.schema).parquet(data))
         written = self.spark.read.schema(f"`{tag_col}` string").parquet(data).distinct().collect()
-        parts = [] if previous is None else [p for p in previous.parts if p.get("tag") not in wanted]
+        wanted = {str(t) for t in tags or ()}
+        parts = [] if previous is None or tags is None else [p for p in previous.parts if p.get("tag") not in wanted]
         parts += [{"path": f"{data}/{tag_col}={t}", "tag": t} for t in sorted(r[0] for r in written)]
         schema = df.drop(tag_col).schema if previous is None else _schema(previous.schema)
         return self._commit(name, previous, schema, parts)
