@@ -51,3 +51,38 @@ def test_lines_and_events_are_dealt_once(spark, data_dir):
     # Lines by unit, units by id, lines by order, orders by order.
     assert orders.count("Exchange") == 4
     assert sessions.count("Exchange") == 1
+
+
+def test_a_busy_customer_is_spread_over_tasks(spark):
+    """Sales lines of which most are of one customer and one product, with broadcasts off."""
+    from pyspark.sql import functions as F
+
+    from vendra.plans.marts import fact_sales
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        stamps = ("order_item_created_at", "order_item_updated_at", "order_item_shipped_at", "order_item_delivered_at", "order_item_returned_at")
+        key = F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id") % 500)
+        lines = spark.range(20_000).repartition(8).select(
+            F.col("id").alias("order_item_id"), F.col("id").alias("order_id"), key.alias("user_id"), key.alias("product_id"),
+            F.col("id").alias("inventory_item_id"), F.lit("Complete").alias("order_item_status"), F.lit(5.0).alias("sale_price"),
+            F.lit(2.0).alias("inventory_cost"), F.lit(1).alias("product_distribution_center_id"),
+            *[F.current_timestamp().alias(c) for c in (*stamps, "inventory_created_at", "inventory_sold_at")],
+        )
+        one = lambda key, *others: spark.range(1000).groupBy(F.col("id").alias(key)).agg(*[F.max(F.lit("x")).alias(c) for c in others])
+        none = F.lit(None).cast("timestamp").alias("valid_to")
+        products = one("product_id", "product_name", "brand", "category", "department", "distribution_center_name").select("*", F.lit(9.0).alias("retail_price"), none)
+        users = one("user_id", "customer_status", "traffic_source", "state", "country").select("*", none)
+        sales = fact_sales(lines, products, users)
+        assert len(sales.where("customer_status = 'x' and product_brand = 'x'").collect()) == 20_000
+        sales.collect()
+        assert sales._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin(skew=true)") >= 2
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

@@ -9,6 +9,7 @@ from vendra.functions.columns import (
     pct,
     r2,
     safe_div,
+    split_key,
     sum_or_zero,
     sunday_week,
     to_ts,
@@ -24,6 +25,7 @@ __all__ = [
     "pct",
     "r2",
     "safe_div",
+    "split_key",
     "sum_or_zero",
     "sunday_week",
     "to_ts",

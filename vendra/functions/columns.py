@@ -91,3 +91,14 @@ def distance_km(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2
     x = F.cos(phi1) * F.cos(phi2) * F.cos(dlam) + F.sin(phi1) * F.sin(phi2)
     clamped = F.when(x > 1.0, F.lit(1.0)).when(x < -1.0, F.lit(-1.0)).otherwise(x)
     return F.lit(EARTH_RADIUS_KM) * F.acos(clamped)
+
+
+def split_key(key: Column | str) -> Column:
+    """An integer key to join by where the other side has been grouped by the same column.
+
+    Spark would reuse that side's partitioning, and could then not split a key
+    that holds a large share of the rows. With a key of its own both sides are
+    shuffled for the join, so that adaptive execution deals the heavy key's rows
+    to several tasks.
+    """
+    return F.bitwise_not(_c(key))

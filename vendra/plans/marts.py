@@ -19,6 +19,7 @@ from vendra.functions.columns import (
     pct,
     r2,
     safe_div,
+    split_key,
     sunday_week,
     whole_hours,
 )
@@ -127,7 +128,7 @@ def dim_products(history: DataFrame, availability: DataFrame, centers: DataFrame
     stock = availability.where(F.col("product_id").isNotNull()).select(
         F.col("product_id").alias("_pid"), "available_quantity", "sold_quantity"
     )
-    h = history.join(F.broadcast(dc), history["distribution_center_id"] == dc["_dc"], "left").join(
+    h = history.join(dc, history["distribution_center_id"] == dc["_dc"], "left").join(
         stock, history["id"] == stock["_pid"], "left"
     )
     avail = F.coalesce(F.col("available_quantity"), F.lit(0).cast("long"))
@@ -228,13 +229,14 @@ def fact_orders(orders: DataFrame, enriched: DataFrame, loaded_at: Column | None
 def fact_sales(
     enriched: DataFrame,
     products: DataFrame,
-    users: DataFrame,
+    users: DataFrame | None,
     loaded_at: Column | None = None,
 ) -> DataFrame:
     """One row per order line with profit, discount, lead times and current dimensions.
 
     ``products`` and ``users`` are the product and user dimensions; only their
-    current versions are joined (one per key), so lines never multiply.
+    current versions are joined (one per key), so lines never multiply. Without
+    ``users``, the customer columns are left out.
     """
     p = current_rows(products).select(
         F.col("product_id").alias("_pid"),
@@ -245,14 +247,18 @@ def fact_sales(
         F.col("retail_price").alias("product_retail_price"),
         F.col("distribution_center_name"),
     )
-    u = current_rows(users).select(
-        F.col("user_id").alias("_uid"),
-        "customer_status",
-        F.col("traffic_source").alias("customer_traffic_source"),
-        F.col("state").alias("customer_state"),
-        F.col("country").alias("customer_country"),
-    )
-    j = enriched.join(p, enriched["product_id"] == p["_pid"], "left").join(u, enriched["user_id"] == u["_uid"], "left")
+    j = enriched.join(p, split_key(enriched["product_id"]) == split_key("_pid"), "left")
+    customer = []
+    if users is not None:
+        u = current_rows(users).select(
+            F.col("user_id").alias("_uid"),
+            "customer_status",
+            F.col("traffic_source").alias("customer_traffic_source"),
+            F.col("state").alias("customer_state"),
+            F.col("country").alias("customer_country"),
+        )
+        j = j.join(u, split_key(enriched["user_id"]) == split_key("_uid"), "left")
+        customer = u.columns[1:]
     price, cost, retail = F.col("sale_price"), F.col("inventory_cost"), F.col("product_retail_price")
     status = F.col("order_item_status")
     return j.select(
@@ -270,7 +276,7 @@ def fact_sales(
         "product_name", "product_brand", "product_category", "product_department", "product_retail_price",
         (price - retail).alias("discount_amount"),
         F.when(retail > 0, pct(retail - price, retail)).otherwise(F.lit(0.0)).alias("discount_pct"),
-        "customer_status", "customer_traffic_source", "customer_state", "customer_country",
+        *customer,
         F.col("product_distribution_center_id").alias("distribution_center_id"),
         "distribution_center_name",
         "inventory_created_at", "inventory_sold_at",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendra.functions.columns import day_diff, distance_km, month_start, pct, r2, safe_div, to_ts
+from vendra.functions.columns import day_diff, distance_km, month_start, pct, r2, safe_div, split_key, to_ts
 from vendra.operators.history import current_rows, point_in_time_join
 from vendra.operators.merge import latest_per_key
 
@@ -155,7 +155,7 @@ def centre_monthly_fulfilment(lines: DataFrame, centers: DataFrame) -> DataFrame
         r2(F.avg("hours_to_ship")).alias("avg_hours_to_ship"),
     )
     dc = centers.select(F.col("distribution_center_id").alias("_dc"), F.col("name").alias("centre_name"))
-    j = g.join(F.broadcast(dc), g["distribution_center_id"] == dc["_dc"], "left")
+    j = g.join(dc, g["distribution_center_id"] == dc["_dc"], "left")
     return j.select(
         "distribution_center_id", "sale_month", "centre_name", "lines", "shipped_lines",
         "delivered_lines", "returned_lines", "avg_hours_to_ship",
@@ -173,7 +173,7 @@ def traffic_source_revenue(orders_fact: DataFrame, users: DataFrame) -> DataFram
         F.col("user_id").alias("_uid"), "traffic_source"
     )
     o = orders_fact.where(~F.col("is_cancelled"))
-    j = o.join(src, o["user_id"] == src["_uid"], "left")
+    j = o.join(src, split_key(o["user_id"]) == split_key("_uid"), "left")
     g = j.groupBy(month_start("order_date").alias("order_month"), "traffic_source").agg(
         F.sum("total_sale_amount").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
@@ -346,8 +346,7 @@ def shipping_distance_per_item(
 ) -> DataFrame:
     """Per sold line with a fulfilling centre: distance to it versus the nearest centre.
 
-    ``closest`` is the nearest-centre table of the latest user rows. Centres
-    are a bounded dimension and are broadcast.
+    ``closest`` is the nearest-centre table of the latest user rows.
     """
     latest = latest_user_rows(users.select("user_id", "updated_at", "latitude", "longitude")).select(
         F.col("user_id").alias("_uid"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")
@@ -358,9 +357,8 @@ def shipping_distance_per_item(
     dc = centers.select(F.col("distribution_center_id").alias("_dc"), F.col("latitude").alias("_dlat"), F.col("longitude").alias("_dlon"))
     lines = enriched.where(F.col("product_distribution_center_id").isNotNull())
     j = (
-        lines.join(latest, lines["user_id"] == latest["_uid"], "left")
-        .join(F.broadcast(dc), lines["product_distribution_center_id"] == dc["_dc"], "left")
-        .join(near, lines["user_id"] == near["_cu"], "left")
+        lines.join(latest.join(near, F.col("_uid") == F.col("_cu"), "full"), split_key(lines["user_id"]) == split_key(F.coalesce("_uid", "_cu")), "left")
+        .join(dc, lines["product_distribution_center_id"] == dc["_dc"], "left")
     )
     fulfil = distance_km(F.col("_lon"), F.col("_lat"), F.col("_dlon"), F.col("_dlat"))
     return j.select(

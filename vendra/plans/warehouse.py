@@ -150,6 +150,13 @@ class Warehouse:
     def fact_sales(self) -> DataFrame:
         return marts.fact_sales(self.order_items_enriched, self.dim_products, self.dim_users, self.loaded_at)
 
+    @property
+    def product_sales(self) -> DataFrame:
+        """The sales fact for reports that read no customer column: unless it is there already, it is built without them."""
+        if "fact_sales" in self.__dict__:
+            return self.fact_sales
+        return marts.fact_sales(self.order_items_enriched, self.dim_products, None, self.loaded_at)
+
     @cached_property
     def daily_kpis(self) -> DataFrame:
         # Sales rows per sale date equal enriched lines per creation date:
@@ -163,7 +170,7 @@ class Warehouse:
 
     @cached_property
     def product_performance(self) -> DataFrame:
-        return marts.product_performance(self.fact_sales, self.dim_products)
+        return marts.product_performance(self.product_sales, self.dim_products)
 
     @cached_property
     def cohort_retention(self) -> DataFrame:
@@ -174,7 +181,7 @@ class Warehouse:
         return reports.monthly_sales_growth(self.fact_orders)
 
     def top_brands(self, k: int = 10) -> DataFrame:
-        return reports.top_brands(self.fact_sales, k)
+        return reports.top_brands(self.product_sales, k)
 
     def monthly_revenue_profit(self) -> DataFrame:
         return reports.monthly_revenue_profit(self.fact_orders, self.dim_date)

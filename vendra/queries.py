@@ -28,10 +28,10 @@ from vendra.sources.tables import SourceTables
 def warehouse(spark: SparkSession, root: str, store: TableStore | None = None, **kwargs) -> Warehouse:
     """All models over the tables in ``root``, with the user and product histories kept in ``store`` if given.
 
-    Without a store, one snapshot of the current tables stands in for the histories.
+    One snapshot of the current tables stands in for a history that is not stored.
     """
     if store is not None:
-        kwargs |= {"user_history": store.read("snap_users"), "product_history": store.read("snap_products")}
+        kwargs |= {"user_history": store.read_or_none("snap_users"), "product_history": store.read_or_none("snap_products")}
     return Warehouse(SourceTables(spark, root), **kwargs)
 
 
@@ -240,11 +240,11 @@ def top_brands(spark: SparkSession, root: str, store: TableStore | None = None)
 
 
 def brand_return_rates(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    return reports.brand_return_rates(fact_sales(spark, root, store))
+    return reports.brand_return_rates(warehouse(spark, root, store).product_sales)
 
 
 def category_monthly_sales(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    return reports.category_monthly_sales(fact_sales(spark, root, store))
+    return reports.category_monthly_sales(warehouse(spark, root, store).product_sales)
 
 
 def customer_revenue_summary(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
