@@ -3,8 +3,8 @@ import os
 from pyspark.sql import functions as F
 
 from vendra.sources import raw
-from vendra.sources.csv_ingest import load_csv_directory
-from vendra.sources.schemas import SCHEMAS
+from vendra.sources.csv_ingest import has_line_breaks, load_csv, load_csv_directory
+from vendra.sources.schemas import SCHEMAS, USERS
 from vendra.sources.store import TableStore
 
 
@@ -61,3 +61,18 @@ def test_csv_round_trip(spark, scratch):
     got = sorted(tuple(r) for r in store.read("shop_users").select("id", "postal_code", "city", "age").collect())
     assert got == [(1, "0042", None, 12), (2, "00501", "Oslo", None), (2, "00501", "Oslo", None)]
     assert store.read("shop_users").schema == SCHEMAS["shop_users"]
+
+
+def test_csv_fields_may_hold_line_breaks(spark, scratch):
+    """A made-up address of two lines stays one row; files without such fields are still read in parts."""
+    header = ",".join(f.name for f in USERS.fields)
+    row = lambda i, street: f'{i},Ann,"O""Neil, B.",,,F,,{street},01234,,,,,,,2024-01-01 00:00:00'
+    for name, street in (("broken", '"1 High St\nFlat 2"'), ("plain", '"1 ""High"" St"')):
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write("\n".join([header, row(1, street), row(2, "x")]) + "\n")
+    df, has_updated = load_csv(spark, f"{scratch}/broken.csv", USERS)
+    assert has_updated and [(r.id, r.street_address, r.postal_code, r.last_name) for r in df.orderBy("id").collect()] == [
+        (1, "1 High St\nFlat 2", "01234", "O\"Neil, B."), (2, "x", "01234", "O\"Neil, B."),
+    ]
+    assert has_line_breaks(spark, f"{scratch}/broken.csv") and not has_line_breaks(spark, f"{scratch}/plain.csv")
+    assert load_csv(spark, f"{scratch}/plain.csv", USERS)[0].orderBy("id").first().street_address == '1 "High" St'

@@ -58,6 +58,17 @@ def test_event_streams_survive_restart(spark, scratch):
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, streamed.collect()))
 
 
+def test_hourly_counts_take_each_type_for_itself(spark, scratch):
+    """An id seen with two types counts in both; rows without an id add sessions but no events."""
+    at = D(2024, 1, 1, 10, 5)
+    rows = [(1, 5, "s1", "cart"), (1, 5, "s1", "cart"), (1, None, "s1", "product"), (None, None, "s2", "product"), (2, 5, None, None)]
+    base = dict(sequence_number=1, ip_address="ip", city="c", state="s", postal_code="p", uri="/", created_at=at, browser="b", traffic_source="Email")
+    write(spark, [dict(id=i, user_id=u, session_id=s, event_type=t, **base) for i, u, s, t in rows], f"{scratch}/in/a")
+    ev.hourly_event_counts(spark, f"{scratch}/in/*/*.parquet", WEB_EVENTS, f"{scratch}/state", f"{scratch}/ck")
+    got = {r.event_type: (r.events, r.sessions, r.anonymous_events) for r in ev.hourly_counts_table(spark, f"{scratch}/state").collect()}
+    assert got == {"cart": (1, 1, 0), "product": (1, 2, 1), None: (1, 0, 0)}
+
+
 def test_order_upsert_stream(spark, scratch):
     t = D(2024, 1, 1)
     orders = spark.createDataFrame(

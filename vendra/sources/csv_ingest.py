@@ -25,21 +25,29 @@ log = logging.getLogger(__name__)
 UPDATED_FROM_CREATED = ("shop_users", "shop_orders", "order_items")
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field goes on in the next line: its first line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     column_mapping: dict[str, str] | None = None,
-    multi_line: bool = False,
+    multi_line: bool | None = None,
 ) -> tuple[DataFrame, bool]:
     """Read one headed CSV into ``schema``'s columns and types.
 
     Every field is read as text first (no inference); ``column_mapping``
     renames header names before matching. Missing columns become NULL. With
     ``multi_line``, quoted fields may hold line breaks, but a file is then read
-    by one task.
+    by one task; unless it is given, it is used only where such fields occur.
     Returns the typed rows and whether the file had an ``updated_at`` column.
     """
+    if multi_line is None:
+        multi_line = has_line_breaks(spark, path)
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')

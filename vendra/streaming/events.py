@@ -5,14 +5,11 @@ from its checkpoint:
 
 * :func:`ingest_events` appends every arriving row once to the raw events
   folder (the file sink's commit log makes restarts exactly-once).
-* :func:`hourly_event_counts` keeps per-hour, per-type counts. A stateful
-  ``dropDuplicates`` on the event id drops repeated deliveries however late
-  they come; each micro-batch then stores its partial counts per
-  (hour, type, session) under its batch id, so a replayed batch overwrites
-  its own partials instead of adding them twice. Late rows simply land in
-  their own hour's partials.
-* :func:`funnel_stream` keeps per-session funnel flags the same way (no
-  de-duplication is needed: funnel counts are of distinct sessions) and
+* :func:`hourly_event_counts` stores what each micro-batch adds to an hour
+  under its batch id, so a replayed batch overwrites its own rows instead of
+  adding them twice. Late rows simply land in their own hour, and repeated
+  deliveries are dropped when the hours are counted.
+* :func:`funnel_stream` keeps per-session funnel flags the same way and
   rewrites the funnel rows of the months each batch touched.
 """
 
@@ -77,8 +74,7 @@ def hourly_event_counts(
 ) -> None:
     """Store the arrived events under ``state`` with their hour and what is counted of them.
 
-    The stream itself keeps no state. Copies of an event carry the same time, so
-    they are dropped among the stored rows of their hour.
+    The stream itself keeps no state.
     """
     events = read_event_stream(spark, source, schema, max_files_per_trigger).where(F.col("created_at").isNotNull())
 
@@ -97,17 +93,13 @@ def hourly_event_counts(
 
 
 def hourly_counts_table(spark: SparkSession, state: str) -> DataFrame:
-    """Current hourly counts of the stored events, each once."""
-    stored = spark.read.schema(HOURLY_SCHEMA).parquet(f"{state}/batch=*").dropDuplicates(["window_start", "id"])
-    per_session = stored.groupBy("window_start", "event_type", "session_id").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if("anonymous").alias("anonymous_events")
-    )
-    g = per_session.groupBy("window_start", "event_type").agg(
-        F.sum("events").cast("long").alias("events"),
-        F.count("session_id").alias("sessions"),
-        F.sum("anonymous_events").cast("long").alias("anonymous_events"),
-    )
-    return g.select(
+    """Current counts per hour and event type: distinct events, their sessions, and events without a customer."""
+    stored = spark.read.schema(HOURLY_SCHEMA).parquet(f"{state}/batch=*")
+    return stored.groupBy("window_start", "event_type").agg(
+        F.count_distinct("id").alias("events"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct(F.when(F.col("anonymous"), F.col("id"))).alias("anonymous_events"),
+    ).select(
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "event_type", "events", "sessions", "anonymous_events",
