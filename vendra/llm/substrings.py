@@ -19,9 +19,9 @@ always share such an anchor at the same offset.
    counted.
 4. Words covered by a window that occurs twice or more are removed.
 
-Counts, not pairs, travel between texts: a passage that a third of all texts
-share is pre-aggregated before the shuffle, and its way back is a join of rows
-with one row per passage, which Spark splits when it is skewed.
+Hashes, not pairs, travel between texts. A passage that a third of all texts
+share is recognised where many of them lie together, so that few rows of it have
+to meet in one task.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendra.llm.words import batch, blocks, covered, windows
+from vendra.llm.words import batch, blocks, covered, mix, windows
 
 #: Perfect difference covers: period, then residues.
 COVERS = {
@@ -66,7 +66,20 @@ def _anchors(words, period: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_rows(ids: pa.Array, texts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    return batch(id=ids.take(pa.array(texts)), hash=hashes.view(np.int64))
+    """Rows of (id, hash, key) to be counted by key.
+
+    A hash found several times in the block is known to repeat. Its rows get
+    other keys, which spread them, and one more row without a hash tells the
+    texts of other blocks. So a passage of very many texts sends few rows to one
+    place.
+    """
+    _, first, place, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    tells = first[times > 1]
+    spread = mix(hashes + np.arange(1, len(hashes) + 1, dtype=np.uint64))
+    key = np.where(times[place] > 1, spread, hashes)
+    every, told = np.concatenate([np.arange(len(hashes)), tells]), np.arange(len(hashes) + len(tells)) >= len(hashes)
+    hash_ = pa.array(hashes[every].view(np.int64), mask=told)
+    return batch(id=ids.take(pa.array(texts[every])), hash=hash_, key=np.concatenate([key, hashes[tells]]).view(np.int64))
 
 
 def _flags(found: pa.Array, words, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -107,12 +120,10 @@ def _asked(asks: pa.Array, words, at: np.ndarray, hashes: np.ndarray, length: in
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """Per id, those of its hashes that occur twice or more in all rows."""
-    # Joined by a key of their own, the counts are shuffled once more. Only then can Spark split the rows of a hot hash.
-    key = F.bitwise_not("hash").alias("key")
-    often = rows.groupBy("hash").count().where("count > 1").select(key)
-    found = F.collect_set(F.bitwise_not("key")).alias("found")
-    return rows.select("id", key).join(often, "key").groupBy("id").agg(found)
+    """Per id, those of its hashes that occur twice or more in all rows; these are shuffled once, by their keys."""
+    times = F.count("*").over(Window.partitionBy("key"))
+    found = rows.withColumn("times", times).where("hash is not null and (times > 1 or key <> hash)")
+    return found.groupBy("id").agg(F.collect_set("hash").alias("found"))
 
 
 def _asks_by_text(repeated: DataFrame, asks: DataFrame) -> DataFrame:
@@ -192,7 +203,7 @@ def remove_repeats(
                 yield _cleaned_rows(b["id"], w, covered(len(w.hashes), hit, length))
 
     # All joins read the texts dealt by id; Spark writes that exchange once.
-    hashed = f"id {kind}, hash bigint"
+    hashed = f"id {kind}, hash bigint, key bigint"
     repeated = _repeated(texts.mapInArrow(anchors, hashed))
     anchored = _with(texts, repeated, "anchors")
     picked = _repeated(anchored.mapInArrow(first, hashed))
