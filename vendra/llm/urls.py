@@ -87,12 +87,13 @@ def listed(pages: DataFrame, key_col: str, unwanted: DataFrame) -> DataFrame:
     bloom = keys.groupBy(_block(F.col("_key"), blocks).alias("_block")).agg(F.bit_or(_bits(F.col("_key"))).alias("_mask"))
     rows = pages.drop("listed").withColumn("_block", _block(F.col(key_col), blocks))
     own = _bits(F.col(key_col))
-    possible = F.col("_mask").bitwiseAND(own) == own
-    rows = rows.join(bloom, "_block", "left").withColumn("_maybe", F.when(possible, F.col(key_col)))
-    # A null key joins with nothing, so only possible hits are looked up.
-    exact = keys.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    rows = rows.join(exact, rows["_maybe"] == exact["_key"], "left")
-    return rows.withColumn("listed", F.coalesce("listed", F.lit(False))).drop("_block", "_mask", "_maybe", "_key")
+    possible = F.coalesce(F.col("_mask").bitwiseAND(own) == own, F.lit(False))
+    rows = rows.join(bloom, "_block", "left").withColumn("_possible", possible).drop("_block", "_mask")
+    # Only possible hits are shuffled and looked up, by a key that lets Spark split an address of very many pages.
+    maybe, exact = rows.where("_possible"), keys.withColumn("listed", F.lit(True))
+    looked_up = maybe.join(exact, F.reverse(maybe[key_col]) == F.reverse("_key"), "left").drop("_key")
+    cleared = rows.where("not _possible").withColumn("listed", F.lit(False))
+    return looked_up.withColumn("listed", F.coalesce("listed", F.lit(False))).union(cleared).drop("_possible")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: DataFrame, url_col: str = "url") -> DataFrame:
