@@ -7,6 +7,7 @@ its result is written and read again as the next step's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vendra.llm.jaccard import near_duplicates
 from vendra.llm.leaks import drop_leaked
@@ -27,9 +28,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least id. Documents without an id stay."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of each group of near duplicates: the one with the least id. Documents without an id stay.
+
+    Texts that share an id are judged apart.
+    """
+    named = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    copies = near_duplicates(named, id_col="_row").where("_row <> component_id").select("_row.*").distinct()
+    of = docs["doc_id"] == copies["doc_id"]
+    return docs.join(copies, of & (F.xxhash64(docs["text"]) == copies["text"]), "left_anti")
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
