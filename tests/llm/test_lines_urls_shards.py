@@ -108,7 +108,7 @@ def test_pages_that_the_filter_clears_stay_where_they_are(spark):
     """Of many pages few are listed, and half of those have one address."""
     address = F.when(F.col("id") % 100 == 0, "http://bad.example/x").when(F.col("id") % 50 == 0, F.concat(F.lit("http://bad.example/"), "id"))
     pages = spark.range(0, 100_000, 1, 8).select("id", F.coalesce(address, F.concat(F.lit("http://good.example/"), "id")).alias("url"))
-    unwanted = pages.where("id % 50 = 0").select(canonical(F.col("url")))
+    unwanted = pages.where("id % 50 = 0").select(canonical(F.col("url")).alias("address"))
     got = judge_urls(pages, (), unwanted).groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == "block").alias("bad"))
     rows = got.collect()
     assert sum(r.n for r in rows) == 100_000 and sum(r.bad for r in rows) == 2000 and max(r.n for r in rows) < 20_000
