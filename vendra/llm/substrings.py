@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendra.llm.words import batch, blocks, covered, mix, windows
+from vendra.llm.words import batch, blocks, covered, windows
 
 #: Perfect difference covers: period, then residues.
 COVERS = {
@@ -66,20 +66,19 @@ def _anchors(words, period: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_rows(ids: pa.Array, texts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Rows of (id, hash, key) to be counted by key.
+    """Rows of (id, key, known) to be counted by key, which is the hash.
 
-    A hash found several times in the block is known to repeat. Its rows get
-    other keys, which spread them, and one more row without a hash tells the
-    texts of other blocks. So a passage of very many texts sends few rows to one
-    place.
+    A hash found several times in the block is known to repeat. Its rows have it
+    as ``known`` and a small number as their key, which spreads them. One more
+    row, with both alike, tells the texts of other blocks. So a passage of very
+    many texts sends few rows to one place.
     """
     _, first, place, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     tells = first[times > 1]
-    spread = mix(hashes + np.arange(1, len(hashes) + 1, dtype=np.uint64))
-    key = np.where(times[place] > 1, spread, hashes)
-    every, told = np.concatenate([np.arange(len(hashes)), tells]), np.arange(len(hashes) + len(tells)) >= len(hashes)
-    hash_ = pa.array(hashes[every].view(np.int64), mask=told)
-    return batch(id=ids.take(pa.array(texts[every])), hash=hash_, key=np.concatenate([key, hashes[tells]]).view(np.int64))
+    repeats = times[place] > 1
+    key = np.concatenate([np.where(repeats, np.arange(len(hashes), dtype=np.uint64), hashes), hashes[tells]])
+    every, one = np.concatenate([np.arange(len(hashes)), tells]), np.concatenate([~repeats, np.zeros(len(tells), bool)])
+    return batch(id=ids.take(pa.array(texts[every])), key=key.view(np.int64), known=pa.array(hashes[every].view(np.int64), mask=one))
 
 
 def _flags(found: pa.Array, words, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -122,8 +121,8 @@ def _asked(asks: pa.Array, words, at: np.ndarray, hashes: np.ndarray, length: in
 def _repeated(rows: DataFrame) -> DataFrame:
     """Per id, those of its hashes that occur twice or more in all rows; these are shuffled once, by their keys."""
     times = F.count("*").over(Window.partitionBy("key"))
-    found = rows.withColumn("times", times).where("hash is not null and (times > 1 or key <> hash)")
-    return found.groupBy("id").agg(F.collect_set("hash").alias("found"))
+    found = rows.withColumn("times", times).where("if(known is null, times > 1, known <> key)")
+    return found.groupBy("id").agg(F.collect_set(F.coalesce("known", "key")).alias("found"))
 
 
 def _asks_by_text(repeated: DataFrame, asks: DataFrame) -> DataFrame:
@@ -203,7 +202,7 @@ def remove_repeats(
                 yield _cleaned_rows(b["id"], w, covered(len(w.hashes), hit, length))
 
     # All joins read the texts dealt by id; Spark writes that exchange once.
-    hashed = f"id {kind}, hash bigint, key bigint"
+    hashed = f"id {kind}, key bigint, known bigint"
     repeated = _repeated(texts.mapInArrow(anchors, hashed))
     anchored = _with(texts, repeated, "anchors")
     picked = _repeated(anchored.mapInArrow(first, hashed))
