@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -76,3 +77,19 @@ def test_csv_fields_may_hold_line_breaks(spark, scratch):
     ]
     assert has_line_breaks(spark, f"{scratch}/broken.csv") and not has_line_breaks(spark, f"{scratch}/plain.csv")
     assert load_csv(spark, f"{scratch}/plain.csv", USERS)[0].orderBy("id").first().street_address == '1 "High" St'
+
+
+def test_changes_load_takes_later_rows_of_any_age(spark, scratch):
+    at = lambda day: day and dt.datetime(2024, 1, day)
+    table = lambda rows: spark.createDataFrame([(k, v, at(d), c) for k, v, d, c in rows], "k bigint, v string, updated_at timestamp, c bigint")
+    store = TableStore(spark, scratch)
+    store.overwrite("t", table([(1, "a", 20, 0), (2, "b", 3, 0), (3, "c", None, 0), (4, "d", None, 0), (5, "e", 9, 0)]).drop("c"))
+    # Key 2 changed before the newest stored update; 4 and 5 have nothing later; 6 is new, without a time.
+    offered = table([(2, "old", 4, 9), (2, None, 5, 2), (2, "x", 5, 1), (3, "C", 1, 1), (4, "D", None, 1), (5, "E", 9, 1),
+                     (6, "f", None, 1), (6, "f", None, 1), (None, "n", 30, 1)])
+    got = sorted(tuple(r)[1:] for r in raw.changes_load(store, "t", "k", offered, ["c"]).collect())
+    assert got == [(2, "updated", at(3), at(5)), (3, "updated", None, at(1)), (6, "inserted", None, None)]
+    rows = {r.k: r.v for r in store.read("t").collect()}
+    assert rows == {1: "a", 2: None, 3: "C", 4: "d", 5: "e", 6: "f"} and store.read("t").count() == 6
+    before = store.current("t")
+    assert raw.changes_load(store, "t", "k", offered, ["c"]).count() == 0 and store.current("t") == before

@@ -29,12 +29,12 @@ def change_keys(
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     buckets: int = BUCKETS,
     check: Callable[[DataFrame], None] | None = None,
-) -> None:
+) -> DataFrame:
     """Publish ``merge(stored, changes)`` for the buckets in which ``changes`` has keys; all others stay as they are.
 
     ``stored`` holds the rows of those buckets, or is None while the table has
-    none at all. ``changes`` is worked out once. ``check`` may reject the new
-    rows before they are published.
+    none at all. ``changes`` is worked out once and returned. ``check`` may reject
+    the new rows before they are published.
     """
     shared_work_dir(store.spark)
     changes = changes.checkpoint()
@@ -45,10 +45,11 @@ def change_keys(
     if version is not None and split:
         touched = [r[0] for r in changes.select(bucket_of(key, buckets)).distinct().collect()]
         if not touched:
-            return
+            return changes
     stored = None if not parts else store.read(name) if touched is None else store.rows_of_tags(name, touched)
     rows = merge(stored, changes)
     store.replace_partitions(name, rows.withColumn("_bucket", bucket_of(key, buckets)), "_bucket", touched, check)
+    return changes
 
 
 def replace_by_key(key: str) -> Callable[[DataFrame | None, DataFrame], DataFrame]:

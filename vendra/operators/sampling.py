@@ -7,10 +7,13 @@ input can never enter twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
+
+from vendra.functions.columns import safe_div
 
 
 def select_rows(
@@ -62,6 +65,25 @@ def unit_draw(seed: int | str, key: Column) -> Column:
 DRAW_BUCKETS = 4096
 
 
+def share_weights(
+    choices: DataFrame, column: str, shares: Mapping[str, float], weight: str, out: str = "share_weight"
+) -> DataFrame:
+    """The choices whose ``column`` is named in ``shares``, weighted so that each name gets its share of the draws.
+
+    Within a name, draws follow ``weight``. Only the proportion of the shares
+    matters. If no choice has any of the names, all choices are returned with
+    their own weight. Adds the column ``out``.
+    """
+    if any(not 0 <= s < float("inf") for s in shares.values()):
+        raise ValueError(f"shares must be finite and at least 0: {dict(shares)}")
+    named = choices.where(F.col(column).isin(list(shares)))
+    if named.isEmpty():
+        return choices.withColumn(out, F.col(weight).cast("double"))
+    share = F.coalesce(*[F.when(F.col(column) == name, F.lit(float(s))) for name, s in shares.items()])
+    total = F.sum(F.greatest(F.col(weight), F.lit(0))).over(Window.partitionBy(column))
+    return named.withColumn(out, safe_div(share * F.col(weight), total))
+
+
 def weighted_assign(
     keys: DataFrame,
     key: str,
@@ -78,17 +100,19 @@ def weighted_assign(
     zero or NULL weight are never drawn. The range lookup runs as an equi-join
     on weight buckets (each choice is repeated over the buckets its interval
     touches), followed by the exact interval test, so no key is compared with
-    every choice. The choice table is a bounded dimension and is broadcast.
+    every choice. One task adds up the weights, so choices should be a dimension
+    such as postal areas; Spark broadcasts them only if they are small.
     """
-    w = F.coalesce(F.col(weight), F.lit(0)).cast("long")
-    ordered = Window.orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kind = "double" if isinstance(choices.schema[weight].dataType, FractionalType) else "long"
+    by = Window.orderBy(order_by)
+    running = by.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cum = (
-        choices.withColumn("_w", w)
+        choices.withColumn("_w", F.col(weight).cast(kind))
         .where(F.col("_w") > 0)
-        .withColumn("_hi", F.sum("_w").over(ordered))
-        .withColumn("_total", F.sum("_w").over(everything))
-        .withColumn("_lo", F.col("_hi") - F.col("_w"))
+        .withColumn("_hi", F.sum("_w").over(running))
+        .withColumn("_lo", F.coalesce(F.lag("_hi").over(by), F.lit(0).cast(kind)))
+        .withColumn("_total", F.max("_hi").over(everything))
     )
     b = F.lit(buckets)
     first_b = F.greatest(F.lit(0), F.floor(F.col("_lo") * b / F.col("_total")).cast("int") - 1)
@@ -99,7 +123,7 @@ def weighted_assign(
     draws = keys.select(F.col(key), u.alias("_u")).withColumn(
         "_bucket", F.least(b - 1, F.floor(F.col("_u") * b).cast("int"))
     )
-    joined = draws.join(F.broadcast(spread), "_bucket").where(
+    joined = draws.join(spread, "_bucket").where(
         (F.col("_lo").cast("double") <= F.col("_u") * F.col("_total"))
         & (F.col("_u") * F.col("_total") < F.col("_hi").cast("double"))
     )

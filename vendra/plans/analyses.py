@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendra.functions.columns import month_start, pct, safe_div, to_ts
+from vendra.operators.rolling import rolling_distinct
 from vendra.plans.checks import ORDER_STATUSES, _not_null_rules
 from vendra.plans.marts import FUNNEL_STAGES
 
@@ -146,3 +147,17 @@ def order_rules(orders: DataFrame, lines: DataFrame, run_ts: str | Column = "202
     }
     broken = F.concat_ws(",", *[F.when(rule, name) for name, rule in rules.items()])
     return rows.select(*orders.columns, broken.alias("broken_rules"), (broken == "").alias("accepted"))
+
+
+def active_customers(events: DataFrame, orders: DataFrame, first: str = "2019-01-01", last: str = "2025-12-31") -> DataFrame:
+    """Distinct visitors and buyers of each day and of the 7 and 30 days that end with it.
+
+    Buyers are customers with an order that was not cancelled. Every day of the
+    calendar has a row.
+    """
+    lengths = lambda name: {f"{name}_{n}d": n for n in (1, 7, 30)}
+    bought = orders.where(~F.col("status").eqNullSafe("Cancelled"))
+    count = lambda df, name: rolling_distinct(
+        df.select("user_id", F.to_date("created_at").alias("day")), "user_id", "day", lengths(name), first, last
+    )
+    return count(events, "visitors").join(count(bought, "buyers"), "day")

@@ -8,7 +8,8 @@ checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from vendra.operators.merge import cascade_status, latest_per_key, upsert
 from vendra.operators.quality import null_profile as _null_profile
 from vendra.operators.quality import row_counts
-from vendra.operators.sampling import sample_keys, select_rows, weighted_assign
+from vendra.operators.sampling import sample_keys, select_rows, share_weights, weighted_assign
 from vendra.plans import analyses, attribution, checks, intermediate, jobs, reports, repurchase
 from vendra.plans.warehouse import Warehouse
 from vendra.sources import raw
@@ -197,6 +198,11 @@ def session_funnel_ordered(spark: SparkSession, root: str) -> DataFrame:
     return analyses.session_funnel_ordered(w.stg_events, reports.session_summary(w.stg_events))
 
 
+def active_customers(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return analyses.active_customers(w.stg_events, w.stg_orders)
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return analyses.products_bought_together(warehouse(spark, root).stg_order_items)
 
@@ -387,6 +393,20 @@ def location_weighted_assign(
     return drawn.select("user_id", "postal_code", "city", "state", "country", "latitude", "longitude")
 
 
+DEFAULT_SHARES = {"Valdoria": 0.75, "Estmark": 0.25}
+
+
+def location_share_assign(
+    spark: SparkSession, root: str, seed: int = 42, column: str = "country", shares: Mapping[str, float] = DEFAULT_SHARES
+) -> DataFrame:
+    """Assign each user a postal area so that the named countries, states or postal codes get their shares."""
+    src = SourceTables(spark, root)
+    areas = share_weights(src.postal_areas, column, shares, "population")
+    ids = src.users.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id")).distinct()
+    drawn = weighted_assign(ids, "user_id", areas, "share_weight", "postal_code", seed)
+    return drawn.select("user_id", "postal_code", "city", "state", "country", "latitude", "longitude")
+
+
 # ---------------------------------------------------------------- loads and appends
 
 
@@ -429,3 +449,16 @@ def raw_interval_load(
     return raw.interval_load(spark, src.table, store, start, end)
 
 
+def raw_changes_load(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the raw users, products and orders, then load what their change feeds hold by time of update."""
+    src, store = SourceTables(spark, root), _store(spark, "raw")
+    feeds = (
+        ("users", "id", src.users, src.user_updates, ()),
+        ("products", "id", src.products, src.product_updates, ()),
+        ("orders", "order_id", src.orders, src.order_updates, ("change_id",)),
+    )
+    changes = []
+    for name, key, rows, feed, ties in feeds:
+        store.overwrite(name, raw.newest_rows(rows, key))
+        changes.append(raw.changes_load(store, name, key, feed, ties))
+    return reduce(DataFrame.unionByName, changes)

@@ -1,4 +1,4 @@
-"""Loads into the raw layer: full, append, write-if-empty and per-interval loads.
+"""Loads into the raw layer: full, append, write-if-empty, per interval and by time of update.
 
 Each load reads source tables lazily and writes them with Spark; only row
 counts come back to the Spark driver, for the load report. Targets live in a
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendra.functions.columns import to_ts
+from vendra.operators.buckets import change_keys, replace_by_key
+from vendra.operators.merge import latest_per_key
 from vendra.operators.sampling import preview
 from vendra.sources.schemas import LOAD_TABLES, SCHEMAS
 from vendra.sources.store import TableStore
@@ -149,3 +151,33 @@ def interval_load(
         write_truncate(store, name, read(name))
         rows.append((name, "full", store.read(name).count()))
     return spark.createDataFrame(rows, "table_name string, mode string, rows bigint")
+
+
+def newest_rows(rows: DataFrame, key: str, ties: Sequence[str] = ()) -> DataFrame:
+    """One row per non-NULL ``key``: the one updated last, then the greatest in ``ties``, whose columns are dropped."""
+    latest = latest_per_key(rows.where(F.col(key).isNotNull()), [key], [F.col("updated_at"), *map(F.col, ties)])
+    return latest.drop(*ties)
+
+
+def changes_load(store: TableStore, name: str, key: str, offered: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+    """Bring new keys, and rows updated later than the stored ones, into a raw table with one row per key.
+
+    Rows are compared with the stored row of their own key and not with a
+    high-water mark, so an update counts however late it is offered. Of several
+    offered rows of a key the one updated last is taken, whole, NULLs included;
+    a NULL ``updated_at`` is the earliest. Only the buckets of changed keys are
+    written, and a repeated run changes nothing. Returns one row per inserted or
+    updated key: ``table_name, record_id, change, old_updated_at, new_updated_at``.
+    """
+    stored = store.read(name)
+    known = stored.select(F.col(key).alias("_key"), F.col("updated_at").alias("_old"))
+    new = newest_rows(offered, key, ties).select(*stored.columns)
+    later = F.col("updated_at").isNotNull() & (F.col("_old").isNull() | (F.col("updated_at") > F.col("_old")))
+    changed = new.join(known, F.col(key) == F.col("_key"), "left").where(F.col("_key").isNull() | later)
+    merge = lambda held, rows: replace_by_key(key)(held, rows.drop("_key", "_old"))
+    done = change_keys(store, name, key, changed, merge)
+    change = F.when(F.col("_key").isNull(), "inserted").otherwise("updated")
+    return done.select(
+        F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("record_id"), change.alias("change"),
+        F.col("_old").cast("timestamp").alias("old_updated_at"), F.col("updated_at").cast("timestamp").alias("new_updated_at"),
+    )
