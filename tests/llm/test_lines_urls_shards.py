@@ -49,6 +49,15 @@ def test_runs_are_merged_by_level(spark):
         runs.shared(4)
 
 
+def test_later_batches_leave_settled_lines_out(spark):
+    runs = LineRuns(spark, settled_at=2)
+    for batch in ([1, 1, 2], [1, 2, 3, 3], [1, 2, 3]):
+        runs.add(spark.createDataFrame([(x,) for x in batch], "line long"))
+    stored = [{r.line: r.docs for r in spark.read.parquet(path).collect()} for path in runs.levels[0]]
+    assert stored == [{1: 2, 2: 1}, {2: 1, 3: 2}, {2: 1}]
+    assert {r.line for r in runs.shared(2).collect()} == {1, 2, 3}
+
+
 def test_slots_are_even_and_steady():
     names = [f"s{k}" for k in range(10)]
     table = fill_slots(names, 1009)

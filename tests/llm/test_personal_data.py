@@ -68,3 +68,14 @@ def test_table(spark):
     got = [(r.doc_id, [(s.kind, s.start, s.end) for s in r.spans]) for r in personal_data(df).collect()]
     assert got == [(1, [("email", 5, 11)]), (2, []), (3, []), (None, [("ip", 2, 10)]), (1, [("email", 5, 11)])]
     assert personal_data(df.limit(0)).collect() == []
+
+
+def test_local_numbers_are_added_outside_other_spans_only():
+    """Each made-up local number either stands alone or within a longer international one."""
+    alone, within = "phone 030 1234567, ", "phone +49 (030) 1234567, "
+    text = (alone + within) * 50
+    found = [text[s["start"] : s["end"]] for s in find_spans(text)]
+    assert found == ["030 1234567", "+49 (030) 1234567"] * 50
+    start = time.time()
+    assert len(find_spans((alone + within) * 20_000)) == 40_000
+    assert time.time() - start < 20

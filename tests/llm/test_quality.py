@@ -73,6 +73,16 @@ def test_pages_with_many_shared_lines_and_repeated_ones(spark):
     }
 
 
+def test_pages_too_short_without_their_footer_are_rejected(spark):
+    rng = random.Random(7)
+    words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    footer = words(60)
+    rows = [(i, f"{words(30 if i < 40 else 50)}\n{footer}", "site") for i in range(80)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.kept for r in judge(df).collect()} == {i: i >= 40 for i in range(80)}
+    assert {r.doc_id for r in keep_good(df).collect()} == set(range(40, 80))
+
+
 def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b", "s")] * 2 + [(None, "a", None)], "doc_id long, text string, source string")
     assert sorted((r.doc_id or 0, r.n_words, r.kept) for r in judge(df).collect()) == [(0, 1, False), (1, 2, False), (1, 2, False)]

@@ -5,9 +5,9 @@ by hash, with the number of documents each. A new batch of documents adds one
 small run to the lowest level, and a level that is full is merged into one run
 of the next. So a batch costs as much as its own lines, not as all lines seen.
 
-A line that a merged run already shows in enough documents is settled: later
-batches leave it out by an anti-join with the runs, so that the commonest lines
-are neither shuffled nor stored again and again.
+A line that a run already shows in enough documents is settled: later batches
+leave it out by an anti-join with the runs, so that the commonest lines are not
+stored again and again.
 """
 
 from __future__ import annotations
@@ -58,12 +58,16 @@ class LineRuns:
         return self.spark.read.schema("line bigint, docs bigint").parquet(*paths)
 
     def add(self, lines: DataFrame) -> None:
-        """Count a batch: one row with the hash ``line`` per document and distinct line."""
-        merged = [p for level in self.levels[1:] for p in level]
-        if merged:
-            settled = self._read(merged).where(F.col("docs") >= self.settled_at).select("line")
-            lines = lines.join(settled.hint("merge"), "line", "left_anti")
-        self._write(lines.groupBy("line").agg(F.count("*").alias("docs")), 0)
+        """Count a batch: one row with the hash ``line`` per document and distinct line.
+
+        Lines that an earlier run has settled are left out of the new run.
+        """
+        run = lines.groupBy("line").agg(F.count("*").alias("docs"))
+        earlier = [p for level in self.levels for p in level]
+        if earlier:
+            settled = self._read(earlier).where(F.col("docs") >= self.settled_at).select("line")
+            run = run.join(settled.hint("merge"), "line", "left_anti")
+        self._write(run, 0)
         level = 0
         while len(self.levels[level]) >= self.fanout:
             full, self.levels[level] = self.levels[level], []
@@ -109,7 +113,9 @@ def drop_shared_lines(
     for part in range(batches):
         runs.add(found.where(F.pmod(F.xxhash64("id"), F.lit(batches)) == part).select("line"))
 
-    hot = found.join(runs.shared(min_docs), "line").groupBy("id").agg(F.collect_set("line").alias("hot"))
+    # A key of its own makes Spark shuffle both sides, so that it can split the rows of a very common line.
+    key = F.bitwise_not("line").alias("key")
+    hot = found.select("id", "line", key).join(runs.shared(min_docs).select(key), "key").groupBy("id").agg(F.collect_set("line").alias("hot"))
     d, h = docs.select(F.struct(*own).alias("row"), F.col(id_col).alias("id")).alias("d"), hot.alias("h")
     joined = d.join(h, F.col("d.id").eqNullSafe(F.col("h.id")), "left").select("row", "hot")
     text = F.coalesce(F.col("row")[text_col], F.lit(""))

@@ -99,6 +99,17 @@ def _local_phones(text: str) -> Iterator[tuple[int, int]]:
     return (m.span() for m in _LOCAL_PHONE.finditer(text) if 7 <= len(_digits(m[0])) <= 12)
 
 
+def _apart(found: Iterator[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The spans of ``found`` that overlap none of ``taken``; both are in order, so one pass is enough."""
+    at, reach = 0, 0
+    for start, end in found:
+        while at < len(taken) and taken[at][0] < end:
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= start:
+            yield start, end
+
+
 def find_spans(text: str) -> list[dict]:
     """All personal data of a text by start, then kind; ``end`` is exclusive, ``certain`` needs no context."""
     spans = []
@@ -120,8 +131,7 @@ def find_spans(text: str) -> list[dict]:
         add("iban", _ibans(text), SCORES["iban"], False)
         taken = sorted((s["start"], s["end"]) for s in spans)
         if _CONTEXT["phone"].search(text):
-            free = (p for p in _local_phones(text) if not any(a < p[1] and p[0] < b for a, b in taken))
-            add("phone", free, SCORES["local phone"], False)
+            add("phone", _apart(_local_phones(text), taken), SCORES["local phone"], False)
     return sorted(spans, key=lambda s: (s["start"], KINDS.index(s["kind"]), s["end"]))
 
 

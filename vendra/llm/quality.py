@@ -3,8 +3,8 @@
 The base rules need one document at a time: how many words it has, and how many
 of them stand in three-word windows that occur again. The other rule looks
 across documents. Lines are normalised, hashed and counted per host; those that
-too many documents of a host hold are its boilerplate, and a document that
-consists mostly of them is rejected.
+too many documents of a host hold are its boilerplate. A document that consists
+mostly of them, or is too short without them, is rejected.
 
 Copies of one document would make all its lines look like boilerplate. So a
 line counts once for each different text that holds it, however often the text
@@ -91,23 +91,29 @@ def site_lines(
 
     Documents with the same text count once. Lines are compared without case,
     digits' values and blanks at the ends; a null host is one more host. Returns
-    ``id``, ``lines`` (hashes, see ``line_hash``) and ``share`` (their part of the
-    document's characters), for documents that have any. Rows with the same id are
-    judged together.
+    ``id``, ``lines`` (hashes, see ``line_hash``), ``share`` (their part of the
+    document's characters) and ``words_left`` (words in its other lines), for
+    documents that have any. Rows with the same id are judged together.
     """
     lines = F.filter(lines_of(F.col(text_col)), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    sized = F.transform(lines, lambda line: F.struct(line_hash(line).alias("line"), F.char_length(line).alias("chars")))
+    words = lambda line: F.size(F.array_remove(F.split(line, _WORD_BREAK), ""))
+    sized = F.transform(
+        lines, lambda line: F.struct(line_hash(line).alias("line"), F.char_length(line).alias("chars"), words(line).alias("words"))
+    )
     host, whole = F.xxhash64(host_col).alias("host"), F.xxhash64(text_col).alias("whole")
     rows = docs.select(F.col(id_col).alias("id"), host, whole, F.explode(sized).alias("s"))
-    rows = rows.select("id", "host", "whole", "s.line", "s.chars")
+    rows = rows.select("id", "host", "whole", "s.*")
     seen = rows.select("host", "line", "whole").distinct()
     often = seen.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > most_docs)
-    often = often.select("host", "line", F.lit(True).alias("often"))
-    judged = rows.select("id", "host", "line", "chars").join(often, ["host", "line"], "left")
+    # A key of its own makes Spark shuffle both sides for the join, so that it can split the rows of a common line.
+    key = F.xxhash64("host", "line").alias("key")
+    often = often.select(key, F.lit(True).alias("often"))
+    judged = rows.select("id", key, "line", "chars", "words").join(often, "key", "left")
     found = F.when(F.col("often"), F.col("chars")).otherwise(0)
     hashes = F.collect_set(F.when(F.col("often"), F.col("line")))
     share = F.sum(found) / F.sum("chars")
-    return judged.groupBy("id").agg(hashes.alias("lines"), share.alias("share")).where("share > 0")
+    left = F.sum(F.when(F.col("often"), 0).otherwise(F.col("words"))).alias("words_left")
+    return judged.groupBy("id").agg(hashes.alias("lines"), share.alias("share"), left).where("share > 0")
 
 
 def line_hash(line: Column) -> Column:
@@ -125,13 +131,14 @@ def judge(
 ) -> DataFrame:
     """Apply all rules: one row per document with its counts, ``site_share`` and ``kept``.
 
-    A document is kept if the base rules pass and at most ``most_share`` of its
-    characters are boilerplate of its host. Returns ``id_col`` and those columns.
+    A document is kept if the base rules pass, at most ``most_share`` of its
+    characters are boilerplate of its host, and at least ``MIN_WORDS`` words are
+    left without it. Returns ``id_col`` and those columns.
     """
     counted = with_counts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text").drop("text")
-    d, s = counted.alias("d"), site_lines(docs, most_docs, id_col, text_col, host_col).select("id", "share").alias("s")
+    d, s = counted.alias("d"), site_lines(docs, most_docs, id_col, text_col, host_col).select("id", "share", "words_left").alias("s")
     share = F.coalesce("s.share", F.lit(0.0))
-    good = ~F.col("base_failed") & (share <= most_share)
+    good = ~F.col("base_failed") & (share <= most_share) & (F.coalesce("s.words_left", F.lit(MIN_WORDS)) >= MIN_WORDS)
     return d.join(s, F.col("d.id").eqNullSafe(F.col("s.id")), "left").select(
         F.col("d.id").alias(id_col), *COUNTS, share.alias("site_share"), good.alias("kept")
     )
@@ -154,7 +161,9 @@ def keep_good(
     counted = with_counts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
     good = counted.groupBy("id").agg(F.min("base_failed").alias("failed")).where("not failed").alias("g")
     s = site_lines(docs, most_docs, id_col, text_col, host_col).alias("s")
-    good = good.join(s, F.col("g.id").eqNullSafe(F.col("s.id")), "left").where(f"share is null or share <= {most_share}")
+    good = good.join(s, F.col("g.id").eqNullSafe(F.col("s.id")), "left").where(
+        f"share is null or (share <= {most_share} and words_left >= {MIN_WORDS})"
+    )
     rows = docs.select(F.struct(*own).alias("_row"), F.col(id_col).alias("_id"))
     joined = rows.join(good.select("g.id", "lines"), F.col("_id").eqNullSafe(F.col("id")))
     text = F.col("_row")[text_col]
