@@ -30,6 +30,15 @@ def test_touches_equal_all_pairs(spark):
     assert {r.order: (r.n, tuple(r["first"])[:2], tuple(r["last"])[:2]) for r in got} == want
 
 
+def test_busy_customers_make_few_rows(spark):
+    orders = spark.createDataFrame([(1, 1, 40 * DAY + HOUR // 2)], "order long, user_id long, at long")
+    sessions = spark.range(45 * 24 * 4).select(
+        F.lit(1).cast("long").alias("user_id"), (F.col("id") * (HOUR // 4)).alias("at"), F.col("id").cast("string").alias("session_id"), F.lit("a").alias("source")
+    )
+    got = touches(orders, sessions, 30).collect()
+    assert sum(r.n for r in got) == 30 * 24 * 4 + 1 and len(got) <= 6
+
+
 def test_credits_by_hand(spark):
     day = lambda d, h=0: dt.datetime(2024, 5, d, h)
     orders = [

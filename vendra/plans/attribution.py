@@ -3,8 +3,9 @@
 An order is matched with its sessions of the last days by three joins instead of
 one over all pairs. Whole days inside the order's window come from counts per
 day, whole hours of the two days at its ends from counts per hour, and only in
-the two hours at its ends are sessions compared one by one. So an order meets a
-bounded number of counts however busy its customer is, and every join has a
+the two hours at its ends are sessions compared one by one. The counts of a
+longer period are joined as one list per source and summed at once, so an order
+makes a few rows per source however busy its customer is, and every join has a
 period of time in its key, which spreads a busy customer over many tasks.
 """
 
@@ -42,20 +43,28 @@ def touches(orders: DataFrame, sessions: DataFrame, days: int) -> DataFrame:
     found = []
     for k, (size, key) in enumerate(_STEPS):
         session = F.struct("at", "session_id", "source")
-        counts = sessions.groupBy("user_id", "source", _period(F.col("at"), size).alias("piece")).agg(
+        periods = (_period(F.col("at"), length).alias(c) for c, length in (("piece", size), ("key", key)))
+        counts = sessions.select("user_id", "at", "session_id", "source", *periods)
+        counts = counts.repartition("user_id", "key").groupBy("user_id", "key", "source", "piece").agg(
             F.count("*").alias("n"), F.min(session).alias("first"), F.max(session).alias("last")
         )
-        counts = counts.withColumn("key", _period(F.col("piece") * size, key))
+        counts = counts.groupBy("user_id", "key", "source").agg(F.collect_list(F.struct("piece", "n", "first", "last")).alias("pieces"))
         ends = F.array_distinct(F.array(_period(begin, key), _period(end - 1, key)))
         keys = F.sequence(F.array_min(ends), F.array_max(ends)) if k == 0 else ends
         asked = orders.select("order", "user_id", begin.alias("begin"), end.alias("end"), F.explode(keys).alias("key"))
-        inside = lambda length: (_period(F.col("piece") * size, length) * length >= F.col("begin")) & (
-            (_period(F.col("piece") * size, length) + 1) * length <= F.col("end")
-        )
-        taken = inside(size)
-        if k:  # what a longer period holds has been counted
-            taken &= ~inside(key)
-        found.append(asked.join(counts, ["user_id", "key"]).where(taken).select("order", "source", "n", "first", "last"))
+
+        def taken(p: Column) -> Column:
+            inside = lambda length: (_period(p["piece"] * size, length) * length >= F.col("begin")) & (
+                (_period(p["piece"] * size, length) + 1) * length <= F.col("end")
+            )
+            # What a longer period holds has been counted.
+            return inside(size) & ~inside(key) if k else inside(size)
+
+        pieces = asked.join(counts, ["user_id", "key"]).select("order", "source", F.filter("pieces", taken).alias("pieces"))
+        found.append(pieces.where(F.size("pieces") > 0).select(
+            "order", "source", F.aggregate("pieces.n", F.lit(0).cast("bigint"), lambda s, n: s + n).alias("n"),
+            F.array_min("pieces.first").alias("first"), F.array_max("pieces.last").alias("last"),
+        ))
     return reduce(DataFrame.union, found)
 
 
@@ -71,17 +80,18 @@ def channel_attribution(orders_fact: DataFrame, sessions: DataFrame, days: int =
     orders = orders_fact.where(known).groupBy("order_id", "user_id", "order_created_at").agg(
         F.coalesce(F.max("total_sale_amount"), F.lit(0.0)).alias("revenue")
     )
-    orders = orders.select(F.struct("order_id", "user_id", "order_created_at", "revenue").alias("order"), "user_id", F.unix_micros("order_created_at").alias("at"))
+    orders = orders.select(
+        F.struct("order_id", "user_id", "order_created_at").alias("order"), "user_id", F.unix_micros("order_created_at").alias("at"), "revenue"
+    ).repartition("order")  # read by every step, and once more for orders without a session
     visits = sessions.where(F.col("user_id").isNotNull() & F.col("started_at").isNotNull()).select(
         "user_id", F.unix_micros("started_at").alias("at"), "session_id", F.col("traffic_source").alias("source")
     )
-    found = touches(orders, visits, days)
-    none = orders.select("order", *[F.lit(None).cast(found.schema[c].dataType).alias(c) for c in ("source", "n", "first", "last")])
-    per_order = found.union(none).groupBy("order").agg(
+    found = touches(orders, visits, days).groupBy("order").agg(
         F.sum("n").alias("n"), F.min("first")["source"].alias("first"), F.max("last")["source"].alias("last"),
-        F.collect_list(F.when(F.col("n") > 0, F.struct("source", "n"))).alias("sources"),
+        F.collect_list(F.struct("source", "n")).alias("sources"),
     )
-    revenue, zero = F.col("order.revenue"), F.lit(0.0)
+    per_order = orders.select("order", "revenue").join(found, "order", "left")
+    revenue, zero = F.col("revenue"), F.lit(0.0)
     credit = lambda source, first, last, linear, orders: F.struct(
         source.alias("traffic_source"), first.alias("first"), last.alias("last"), linear.alias("linear"), F.lit(orders).alias("orders")
     )
