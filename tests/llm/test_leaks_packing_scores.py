@@ -114,6 +114,13 @@ def test_near_copies_and_large_sources_are_spread(spark):
     assert len(sequences) <= 44
 
 
+def test_small_tables_are_packed_by_the_same_rule(spark):
+    for texts in (8, 40):
+        rows = [(i, " ".join(f"w{i}x{k}" for k in range(10)), "one") for i in range(texts)]
+        got = pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), capacity=100).collect()
+        assert len({r.sequence_id for r in got}) == -(-texts // 10)
+
+
 def made_up_language(rng, n):
     """Two made-up languages of 40 words each; a text sticks to one."""
     own = rng.choice("ab")
