@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from vendra.llm import jaccard
 from vendra.llm.frequent import most_frequent
 from vendra.llm.graph import components
 from vendra.llm.jaccard import near_duplicates
@@ -61,6 +62,14 @@ def test_groups_equal_those_of_all_pairs(spark, seed, n, percent):
     assert got == by_all_pairs(rows, n, percent)
 
 
+def test_frequent_ngrams_are_counted_in_all_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jaccard, "most_frequent", lambda counts, *rest: seen.extend(counts.collect()) or most_frequent(counts, *rest))
+    df = spark.createDataFrame([(i, "one two three four" if i < 70 else f"a b c d{i}") for i in range(90)], "doc_id long, text string")
+    near_duplicates(df, n=4, percent=85).collect()
+    assert [r.times for r in seen] == [70]
+
+
 def test_other_ids_and_clashing_columns(spark):
     df = spark.createDataFrame([("b", "p q r s t u", 1), ("a", "P q r s t u", 2), (None, None, 3)], "key string, body string, node int")
     got = {(r.key, r.component_id) for r in near_duplicates(df, id_col="key", text_col="body").collect()}
