@@ -1,10 +1,13 @@
 import random
 import re
+import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from vendra.llm.substrings import COVERS, remove_repeats
+from vendra.llm.substrings import COVERS, _anchors, remove_repeats
+from vendra.llm.words import blocks
 
 
 def by_all_windows(rows, length):
@@ -25,6 +28,13 @@ def test_covers_hold_every_difference():
         assert {(a - b) % period for a in members for b in members} == set(range(period))
 
 
+def test_anchors_take_little_room():
+    (words,) = blocks(pa.array([" ".join(f"w{i}" for i in range(20000))]))
+    _, hashes = _anchors(words, 21, 15)
+    assert len(set(hashes.tolist())) == len(hashes) > 4000
+    assert len(zlib.compress(hashes.tobytes())) < 6.5 * len(hashes)
+
+
 @pytest.mark.parametrize("length", [1, 5, 35])
 def test_equals_counting_every_window(spark, length):
     rng = random.Random(length)
