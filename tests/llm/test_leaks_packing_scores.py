@@ -145,6 +145,17 @@ def test_scores(spark):
     assert gain > 0.05
 
 
+def test_every_word_has_weights_of_its_own(spark):
+    rng = random.Random(13)
+    answers = [rng.choice(["yes", "no"]) for _ in range(40000)]
+    asked = [k for k in range(len(answers)) for _ in range(5)]
+    rng.shuffle(asked)
+    rows = [(i, " ".join(f"q{k} {answers[k]}" for k in asked[i * 100 : i * 100 + 100])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    unseen = score(df, F.col("doc_id") % 5 == 2).where("held_out").agg(F.sum(F.col("score") - F.col("base_score")), F.sum("n_tokens")).first()
+    assert unseen[0] / unseen[1] > 0.33
+
+
 def test_scores_without_training_texts(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = {r.doc_id: (r.n_known, r.train_tokens) for r in score(df, F.lit(True)).collect()}
